@@ -1,0 +1,15 @@
+"""DuckDB SQL that states what a query returns, one ``<query>.sql`` file per
+query, used to test the Spark queries on the same tables."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Map of query name to SQL text for every ``.sql`` file in this package."""
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
