@@ -9,18 +9,31 @@ storage (see ``roomlens.session.shared_dir``).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomlens.functions import cap_upper, parse_bathrooms_text, parse_price_text
-from roomlens.operators import cleaning, distribution, enrichment, geo, market, profiling, selection, stats, warehouse
-from roomlens.operators.ranking import exact_quantiles
+from roomlens.operators import (
+    cleaning,
+    distribution,
+    enrichment,
+    geo,
+    market,
+    modelling,
+    profiling,
+    selection,
+    stats,
+    warehouse,
+)
 from roomlens.plans import jobs
 from roomlens.session import new_run_dir
 from roomlens.sources.market import MarketRegistry, load_market_tables, snapshot_from_folder
 from roomlens.sources.readers import read_boundaries
-from roomlens.sources.sinks import read_audit, read_table
+from roomlens.sources.sinks import read_audit
+
+LOG = logging.getLogger(__name__)
 
 AS_OF = dt.date(2025, 9, 26)
 MARKET = "snapshot"
@@ -572,4 +585,74 @@ def hypothesis_test_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _union([*parts, anova])
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
+
+
+# Price models ------------------------------------------------------------------
+
+def ml_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows of the price model: six features and price."""
+    rows = modelling.training_rows(_detailed(spark, folder), keep_id=False)
+    summary = modelling.training_summary(rows).first()
+    LOG.info("training rows %s, price mean %s, median %s, std %s", summary["n_rows"], summary["mean"],
+             summary["median"], summary["std"])
+    return rows
+
+
+def label_encode_room_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Room type codes 0..k-1 in sorted order."""
+    return modelling.category_codes(modelling.training_rows(_detailed(spark, folder)))
+
+
+def kfold_assign(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows with their cross-validation fold."""
+    rows = modelling.assign_folds(modelling.training_rows(_detailed(spark, folder)))
+    return rows.select(*modelling.NUMERIC_FEATURES, modelling.CATEGORY, modelling.TARGET, "fold")
+
+
+def _cv(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    frame = modelling.model_frame(_detailed(spark, folder))
+    return modelling.cross_validate(frame, name, modelling.MODELS[name])
+
+
+def linear_regression_cv(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold cross-validated least squares."""
+    return _cv(spark, folder, "linear_regression")
+
+
+def random_forest_cv(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold cross-validated random forest of 100 trees."""
+    return _cv(spark, folder, "random_forest")
+
+
+def gradient_boosting_cv(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold cross-validated boosted trees, 100 rounds."""
+    return _cv(spark, folder, "gradient_boosting")
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The three cross-validated models and the best by MAE."""
+    frame = modelling.model_frame(_detailed(spark, folder))
+    results = [modelling.cross_validate(frame, name, factory) for name, factory in modelling.MODELS.items()]
+    return modelling.compare_models(results)
+
+
+def _refit(spark: SparkSession, folder: str):
+    frame = modelling.model_frame(_detailed(spark, folder))
+    return frame, modelling.gradient_boosting().fit(frame)
+
+
+def gradient_boosting_refit(spark: SparkSession, folder: str) -> DataFrame:
+    """The boosted model refitted on all training rows, as its feature importances."""
+    frame, model = _refit(spark, folder)
+    weights = [float(v) for v in model.featureImportances.toArray()]
+    importances = spark.createDataFrame(list(zip(modelling.FEATURES, weights)), "feature string, importance double")
+    n_rows = frame.agg(F.count(F.lit(1))).scalar()
+    return importances.select("feature", "importance", F.lit(model.getNumTrees).cast("bigint").alias("n_trees"),
+                              n_rows.alias("n_rows"))
+
+
+def shap_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean absolute Shapley attribution per feature of the refitted boosted model."""
+    frame, model = _refit(spark, folder)
+    path = f"{new_run_dir(spark, 'gbt_model')}/model"
+    return modelling.shap_importance(spark, frame, model, path)

@@ -57,3 +57,38 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's outputs under the shared folder."""
     return f"{shared_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Operators that run Python inside tasks need the package on every
+    executor. Where it is not installed there, a zip of it is written to the
+    shared folder and added with ``addPyFile``, which Spark distributes.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_dir(spark)}/python/{app}"
+    local_target = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local_target:
+        _SHIPPED.add(app)
+        return
+    os.makedirs(local_target, exist_ok=True)
+    archive = os.path.join(local_target, "roomlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.join("roomlens", os.path.relpath(path, package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
