@@ -109,13 +109,10 @@ def flag_shared_keys(df: DataFrame, keys: list[str], output: str) -> DataFrame:
         .where(F.col("_rows") > 1)
         .select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], F.lit(True).alias("_repeated"))
     )
-    base = df.alias("_base")
-    cond = reduce(lambda a, b: a & b, [F.col(f"_base.`{k}`").eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)])
+    base = df.drop(output) if output in df.columns else df
+    cond = reduce(lambda a, b: a & b, [base[k].eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)])
     joined = base.join(repeated, cond, "left")
-    return joined.select(
-        *[F.col(f"_base.`{c}`").alias(c) for c in df.columns if c != output],
-        F.coalesce(F.col("_repeated"), F.lit(False)).alias(output),
-    )
+    return joined.withColumn(output, F.coalesce(F.col("_repeated"), F.lit(False))).drop(*renamed, "_repeated")
 
 
 def flag_id_duplicates(df: DataFrame, id_column: str = "id", output: str = "is_id_duplicate") -> DataFrame:
@@ -149,12 +146,17 @@ def clean_listings(df: DataFrame) -> DataFrame:
     )
 
 
-def quality_counts(cleaned: DataFrame) -> DataFrame:
-    """One row of cleaning counts: all rows, flagged rows, rows sharing an id
-    and repost rows."""
-    return cleaned.agg(
+def quality_count_metrics() -> list[Column]:
+    """Cleaning counts as aggregate columns: all rows, flagged rows, rows
+    sharing an id and repost rows. Usable in ``agg`` or ``observe``."""
+    return [
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("validation_flags") != "").alias("flagged_rows"),
         F.count_if(F.col("is_id_duplicate")).alias("id_duplicate_rows"),
         F.count_if(F.col("is_fuzzy_duplicate")).alias("repost_rows"),
-    )
+    ]
+
+
+def quality_counts(cleaned: DataFrame) -> DataFrame:
+    """One row of cleaning counts."""
+    return cleaned.agg(*quality_count_metrics())

@@ -37,13 +37,8 @@ def join_review_summary(listings: DataFrame, summary: DataFrame, id_column: str
     Listings without reviews get null listing id, count and dates. The
     summary has one row per listing, so neither side carries a hot key.
     """
-    base = listings.alias("_l")
-    right = summary.alias("_r")
-    joined = base.join(right, F.col(f"_l.{id_column}") == F.col("_r.listing_id"), "left")
-    return joined.select(
-        *[F.col(f"_l.`{c}`").alias(c) for c in listings.columns],
-        *[F.col(f"_r.{c}").alias(c) for c in REVIEW_SUMMARY_COLUMNS],
-    )
+    right = summary.select(*REVIEW_SUMMARY_COLUMNS)
+    return listings.join(right, listings[id_column] == right["listing_id"], "left")
 
 
 def _as_of_lit(as_of: dt.date | str):
@@ -95,13 +90,9 @@ def join_neighbourhood_stats(listings: DataFrame, stats: DataFrame, key: str = "
     The aggregate has one row per neighbourhood. Adaptive execution measures
     it and broadcasts it, so the listing side is not shuffled by a skewed key.
     """
-    base = listings.alias("_l")
-    right = stats.where(F.col(key).isNotNull()).alias("_s")
-    joined = base.join(right, F.col(f"_l.{key}") == F.col(f"_s.{key}"), "left")
-    return joined.select(
-        *[F.col(f"_l.`{c}`").alias(c) for c in listings.columns],
-        *[F.col(f"_s.{c}").alias(c) for c in NEIGHBOURHOOD_COLUMNS],
-    )
+    right = stats.where(F.col(key).isNotNull()).select(F.col(key).alias("_stats_key"), *NEIGHBOURHOOD_COLUMNS)
+    joined = listings.join(right, listings[key] == right["_stats_key"], "left")
+    return joined.drop("_stats_key")
 
 
 def enrich_listings(cleaned: DataFrame, reviews: DataFrame, as_of: dt.date | str) -> DataFrame:

@@ -17,75 +17,102 @@ from pyspark.sql.types import NumericType, StringType
 from roomlens.functions import round_half_even
 from roomlens.operators.ranking import exact_quantiles
 
-# Text longer than this is compared by its SHA-256 digest.
-DIGEST_OVER_CHARS = 64
+# Text of at least this many characters is compared by its SHA-256 digest.
+DIGEST_FROM_CHARS = 64
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def _schema_rows(df: DataFrame, table: str) -> Column:
-    """A literal array of (column, position, dtype) built from the schema."""
-    return F.array(*[
-        F.struct(F.lit(f.name).alias("column"), F.lit(i + 1).cast("bigint").alias("position"),
-                 F.lit(f.dataType.simpleString()).alias("dtype"))
-        for i, f in enumerate(df.schema.fields)
-    ])
+_SCHEMA_LIST = "table string, column string, position bigint, dtype string"
 
 
-def _column_list(df: DataFrame, table: str) -> DataFrame:
-    """One row per column of ``df`` (in struct ``c``), from its schema alone."""
-    return df.sparkSession.range(1).select(F.explode(_schema_rows(df, table)).alias("c"))
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _columns_of(spark, tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table and column with 1-based position and Spark type name,
+    taken from the schemas (no data is read)."""
+    rows = [(t, f.name, i + 1, f.dataType.simpleString()) for t, df in tables.items()
+            for i, f in enumerate(df.schema.fields)]
+    return spark.createDataFrame(rows, _SCHEMA_LIST)
 
 
 def profile_shape(df: DataFrame, table: str) -> DataFrame:
     """One row per column: table, column, 1-based position, Spark type name,
     the table's row count and column count."""
-    counted = df.agg(F.count(F.lit(1)).alias("table_rows"))
-    exploded = counted.select("table_rows", F.explode(_schema_rows(df, table)).alias("c"))
-    return exploded.select(
-        F.lit(table).alias("table"), F.col("c.column").alias("column"), F.col("c.position").alias("position"),
-        F.col("c.dtype").alias("dtype"), F.col("table_rows"),
-        F.lit(len(df.columns)).cast("bigint").alias("n_columns"),
-    )
+    columns = _columns_of(df.sparkSession, {table: df})
+    rows = df.agg(F.count(F.lit(1))).scalar()
+    return columns.select("table", "column", "position", "dtype", rows.alias("table_rows"),
+                          F.lit(len(df.columns)).cast("bigint").alias("n_columns"))
+
 
+def comparable_text_sql(df: DataFrame, name: str) -> str:
+    """SQL for a text key per value that is equal exactly when the values are equal.
 
-def _comparable_text(df: DataFrame, name: str) -> Column:
-    """A text key per value that is equal exactly when the values are equal."""
-    c = F.col(f"`{name}`")
+    Text of 64 characters or more is replaced by its SHA-256 digest, which is
+    always exactly 64 hex characters, so kept text and digests never meet.
+    Adding zero to a double turns -0.0 into 0.0, so equal numbers share a key.
+    """
+    c = _quoted(name)
     dtype = df.schema[name].dataType
     if isinstance(dtype, StringType):
-        return F.when(F.length(c) > DIGEST_OVER_CHARS, F.concat(F.lit("\u0000"), F.sha2(c, 256))).otherwise(
-            F.concat(F.lit("\u0001"), c))
+        return f"CASE WHEN length({c}) >= {DIGEST_FROM_CHARS} THEN sha2({c}, 256) ELSE {c} END"
     if dtype.simpleString() in ("double", "float"):
-        # Adding zero turns -0.0 into 0.0, so equal numbers share one key.
-        return (c + F.lit(0.0)).cast("string")
-    return c.cast("string")
+        return f"CAST({c} + 0.0D AS STRING)"
+    return f"CAST({c} AS STRING)"
 
 
-def profile_columns(df: DataFrame, table: str) -> DataFrame:
-    """Per column: null count, null share (2 decimals, half to even; 0.0 for an
-    empty table) and exact number of distinct non-null values."""
+def _keyed(df: DataFrame) -> DataFrame:
+    return df.selectExpr(*[f"{comparable_text_sql(df, n)} AS {_quoted(n)}" for n in df.columns])
+
+
+def _long_form(df: DataFrame, table: str) -> DataFrame:
     names = df.columns
-    if not names:
-        return df.sparkSession.createDataFrame([], "table string, column string, null_count bigint, "
-                                                    "null_pct double, n_unique bigint")
-    keyed = df.select(*[_comparable_text(df, n).alias(n) for n in names])
-    long = keyed.unpivot([], names, "column", "value")
-    per_value = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
-    stats = per_value.groupBy("column").agg(
-        F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).alias("null_count"),
+    return _keyed(df).unpivot([], names, "column", "value").select(F.lit(table).alias("table"), "column", "value")
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def column_statistics(tables: dict[str, DataFrame]) -> DataFrame:
+    """Null counts, exact distinct counts and row counts for every column of
+    every table, from one shuffle over the stacked long forms."""
+    parts = [_long_form(df, t) for t, df in tables.items() if df.columns]
+    per_value = _union_all(parts).groupBy("table", "column", "value").agg(F.count(F.lit(1)).alias("_n"))
+    return per_value.groupBy("table", "column").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("null_count"),
         F.count("value").alias("n_unique"),
+        F.sum("_n").cast("bigint").alias("_rows"),
     )
-    rows = df.agg(F.count(F.lit(1)).alias("_rows")).scalar()
-    columns = _column_list(df, table).select(F.col("c.column").alias("column"), F.col("c.position").alias("_position"))
-    joined = columns.join(stats, "column", "left")
+
+
+def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: null count, null share (2 decimals, half to even;
+    0.0 for an empty table) and exact distinct non-null values."""
+    spark = next(iter(tables.values())).sparkSession
+    columns = _columns_of(spark, tables)
+    stats = column_statistics(tables)
+    joined = columns.join(stats, ["table", "column"], "left")
     null_count = F.coalesce(F.col("null_count"), F.lit(0)).cast("bigint")
+    rows = F.coalesce(F.col("_rows"), F.lit(0))
     return joined.select(
-        F.lit(table).alias("table"), "column", null_count.alias("null_count"),
+        "table", "column", null_count.alias("null_count"),
         F.when(rows == 0, F.lit(0.0)).otherwise(round_half_even(F.lit(100.0) * null_count / rows, 2)).alias("null_pct"),
         F.coalesce(F.col("n_unique"), F.lit(0)).cast("bigint").alias("n_unique"),
-        "_position",
-    ).orderBy("_position").drop("_position")
+        "position", "dtype", rows.cast("bigint").alias("table_rows"),
+    )
+
+
+def profile_columns(df: DataFrame, table: str) -> DataFrame:
+    """Per column: null count, null share (2 decimals, half to even; 0.0 for an
+    empty table) and exact number of distinct non-null values."""
+    return profile_tables({table: df}).orderBy("position").select(
+        "table", "column", "null_count", "null_pct", "n_unique")
 
 
 def profile_columns_approx(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
@@ -96,63 +123,60 @@ def profile_columns_approx(df: DataFrame, table: str, rsd: float = 0.01) -> Data
     sketch per group keeps the aggregate narrow; dozens of sketches in a
     single aggregate row are far slower to update.
     """
-    names = df.columns
-    keyed = df.select(*[_comparable_text(df, n).alias(n) for n in names])
-    long = keyed.unpivot([], names, "column", "value")
+    long = _long_form(df, table)
     stats = long.groupBy("column").agg(
         F.count_if(F.col("value").isNull()).alias("null_count"),
         F.approx_count_distinct("value", rsd).alias("n_unique_approx"),
     )
     rows = df.agg(F.count(F.lit(1))).scalar()
-    columns = _column_list(df, table).select(F.col("c.column").alias("column"), F.col("c.position").alias("_position"))
+    columns = _columns_of(df.sparkSession, {table: df})
     joined = columns.join(stats, "column", "left")
     null_count = F.coalesce(F.col("null_count"), F.lit(0)).cast("bigint")
     return joined.select(
-        F.lit(table).alias("table"), "column", null_count.alias("null_count"),
+        "table", "column", null_count.alias("null_count"),
         F.when(rows == 0, F.lit(0.0)).otherwise(round_half_even(F.lit(100.0) * null_count / rows, 2)).alias("null_pct"),
         F.coalesce(F.col("n_unique_approx"), F.lit(0)).cast("bigint").alias("n_unique_approx"),
-        "_position",
-    ).orderBy("_position").drop("_position")
+        "position",
+    ).orderBy("position").drop("position")
 
 
 def row_digest(df: DataFrame) -> Column:
     """SHA-256 of a row's JSON form: equal exactly when all columns are equal,
     nulls equal to nulls (a null field is omitted, and field names are kept)."""
-    return F.sha2(F.to_json(F.struct(*[_comparable_text(df, n).alias(n) for n in df.columns])), 256)
+    fields = ", ".join(f"'{n}', {comparable_text_sql(df, n)}" for n in df.columns)
+    return F.expr(f"sha2(to_json(named_struct({fields})), 256)")
+
+
+def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows, and rows that repeat an earlier row in every column
+    (three equal rows count two). Rows are grouped by their digest, map-side
+    combined, all tables in one shuffle."""
+    parts = [df.select(F.lit(t).alias("table"), row_digest(df).alias("_digest")) for t, df in tables.items()]
+    per_row = _union_all(parts).groupBy("table", "_digest").agg(F.count(F.lit(1)).alias("_n"))
+    return per_row.groupBy("table").agg(
+        F.sum("_n").cast("bigint").alias("table_rows"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_rows"),
+    )
 
 
 def profile_duplicate_rows(df: DataFrame, table: str) -> DataFrame:
-    """Rows, and rows that repeat an earlier row in every column (three equal
-    rows count two). Rows are grouped by their digest, map-side combined."""
-    per_row = df.groupBy(row_digest(df).alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("table_rows"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-    ).select(F.lit(table).alias("table"), "table_rows", "duplicate_rows")
+    """Rows and repeated rows of one table; an empty table gives zeros."""
+    spark = df.sparkSession
+    base = spark.range(1).select(F.lit(table).alias("table"))
+    return base.join(duplicate_rows({table: df}), "table", "left").select(
+        "table", F.coalesce("table_rows", F.lit(0)).cast("bigint").alias("table_rows"),
+        F.coalesce("duplicate_rows", F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Stacked profile of every column of every table: type, nulls, distinct
-    values, the table's rows and its duplicate rows. Empty tables are skipped
-    (their rows and duplicates come out as zero and they drop out)."""
-    parts = []
-    for name, df in tables.items():
-        profile = profile_columns(df, name)
-        shape = _column_list(df, name).select(F.col("c.column").alias("column"), F.col("c.dtype").alias("dtype"))
-        dups = profile_duplicate_rows(df, name)
-        part = (
-            profile.join(shape, "column", "inner")
-            .withColumn("table_rows", dups.select("table_rows").scalar())
-            .withColumn("table_duplicate_rows", dups.select("duplicate_rows").scalar())
-            .where(F.col("table_rows") > 0)
-            .select("table", "column", "dtype", "null_count", "null_pct", "n_unique", "table_rows",
-                    "table_duplicate_rows")
-        )
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    values, the table's rows and its duplicate rows. Tables without rows are
+    skipped. One shuffle profiles all columns and one finds repeated rows."""
+    profile = profile_tables(tables)
+    dups = duplicate_rows(tables).select("table", F.col("duplicate_rows").alias("table_duplicate_rows"))
+    joined = profile.join(dups, "table", "left").where(F.col("table_rows") > 0)
+    return joined.select("table", "column", "dtype", "null_count", "null_pct", "n_unique", "table_rows",
+                         "table_duplicate_rows")
 
 
 def null_ranking(df: DataFrame) -> DataFrame:
@@ -192,8 +216,8 @@ def describe_numeric(df: DataFrame, table: str) -> DataFrame:
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
     quartiles = exact_quantiles(long, "value", _QUARTILES, ["column"]).drop("n")
-    columns = _column_list(df, table).where(
-        F.col("c.column").isin(*names)).select(F.col("c.column").alias("column"), F.col("c.position").alias("_pos"))
+    columns = _columns_of(spark, {table: df}).where(F.col("column").isin(*names)).select(
+        "column", F.col("position").alias("_pos"))
     out = columns.join(moments, "column", "left").join(quartiles, "column", "left")
     return out.select(
         F.lit(table).alias("table"), "column", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),

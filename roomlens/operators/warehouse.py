@@ -96,8 +96,8 @@ def dim_room_type(cleaned: DataFrame, keys: tuple[str, ...] = ROOM_TYPE_KEY) ->
     return numbered.select("room_type_id", *keys)
 
 
-def _null_safe_on(left: str, right: DataFrame, keys, prefix: str) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(f"{left}.`{k}`").eqNullSafe(F.col(f"{prefix}{k}")) for k in keys])
+def _null_safe_on(left: DataFrame, keys, prefix: str) -> Column:
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(F.col(f"{prefix}{k}")) for k in keys])
 
 
 def lookup_dimension_keys(enriched: DataFrame, dim_nbhd: DataFrame, dim_rt: DataFrame) -> DataFrame:
@@ -106,10 +106,9 @@ def lookup_dimension_keys(enriched: DataFrame, dim_nbhd: DataFrame, dim_rt: Data
     execution broadcasts them after measuring them."""
     n = dim_nbhd.select(F.col("neighbourhood_id"), F.col(NEIGHBOURHOOD_KEY).alias(f"_n_{NEIGHBOURHOOD_KEY}"))
     r = dim_rt.select(F.col("room_type_id"), *[F.col(k).alias(f"_r_{k}") for k in ROOM_TYPE_KEY])
-    base = enriched.alias("_e")
-    with_n = base.join(n, _null_safe_on("_e", n, [NEIGHBOURHOOD_KEY], "_n_"), "left")
-    with_r = with_n.join(r, _null_safe_on("_e", r, ROOM_TYPE_KEY, "_r_"), "left")
-    return with_r.select(*[F.col(f"_e.`{c}`").alias(c) for c in enriched.columns], "neighbourhood_id", "room_type_id")
+    with_n = enriched.join(n, _null_safe_on(enriched, [NEIGHBOURHOOD_KEY], "_n_"), "left")
+    with_r = with_n.join(r, _null_safe_on(enriched, ROOM_TYPE_KEY, "_r_"), "left")
+    return with_r.drop(f"_n_{NEIGHBOURHOOD_KEY}", *[f"_r_{k}" for k in ROOM_TYPE_KEY])
 
 
 def fact_listing(enriched: DataFrame, dim_nbhd: DataFrame, dim_rt: DataFrame) -> DataFrame:

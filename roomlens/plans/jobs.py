@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomlens.operators.cleaning import clean_listings, quality_counts
+from roomlens.operators.cleaning import clean_listings, quality_count_metrics
 from roomlens.operators.enrichment import enrich_listings
 from roomlens.operators.profiling import quality_report
 from roomlens.operators.warehouse import dim_host, dim_neighbourhood, dim_room_type, fact_listing
@@ -34,6 +34,7 @@ from roomlens.sources.sinks import (
     read_table,
     write_csv_report,
     write_parquet,
+    write_parquet_observed,
 )
 
 STAR_TABLES = ("dim_host", "dim_neighbourhood", "dim_room_type", "fact_listing")
@@ -74,11 +75,10 @@ def quality_report_job(tables: dict[str, DataFrame], output_uri: str) -> DataFra
 
 def clean_listings_job(spark: SparkSession, detailed: DataFrame, output_uri: str) -> tuple[DataFrame, dict]:
     """Clean detailed listings, write them as Parquet, and return the written
-    table with the run's counts (all, flagged, id-duplicate, repost rows)."""
-    write_parquet(clean_listings(detailed), output_uri)
-    cleaned = spark.read.parquet(output_uri)
-    counts = quality_counts(cleaned).first().asDict()
-    return cleaned, counts
+    table with the run's counts (all, flagged, id-duplicate, repost rows),
+    gathered while writing."""
+    counts = write_parquet_observed(clean_listings(detailed), output_uri, quality_count_metrics(), "cleaning_counts")
+    return spark.read.parquet(output_uri), dict(counts)
 
 
 def enrich_listings_job(spark: SparkSession, cleaned: DataFrame, reviews: DataFrame, as_of: dt.date,
@@ -106,17 +106,18 @@ def publish_star_schema(spark: SparkSession, enriched: DataFrame, catalog_root:
 
     The dimensions are written first and the fact is keyed against the
     written dimensions, so its surrogate keys always resolve. Row counts are
-    read from what was published. Audit rows are appended last, so a failed
+    observed while each table is written. Audit rows are appended last, so a failed
     publication leaves no audit row. Returns ``(table_name, row_count)``.
     """
-    d_nbhd_uri, d_rt_uri = "dim_neighbourhood", "dim_room_type"
-    publish_table(dim_host(enriched), catalog_root, "dim_host")
-    publish_table(dim_neighbourhood(enriched), catalog_root, d_nbhd_uri)
-    publish_table(dim_room_type(enriched), catalog_root, d_rt_uri)
-    published_nbhd = read_table(spark, catalog_root, d_nbhd_uri)
-    published_rt = read_table(spark, catalog_root, d_rt_uri)
-    publish_table(fact_listing(enriched, published_nbhd, published_rt), catalog_root, "fact_listing")
-    counts = {name: read_table(spark, catalog_root, name).count() for name in STAR_TABLES}
+    counts = {
+        "dim_host": publish_table(dim_host(enriched), catalog_root, "dim_host"),
+        "dim_neighbourhood": publish_table(dim_neighbourhood(enriched), catalog_root, "dim_neighbourhood"),
+        "dim_room_type": publish_table(dim_room_type(enriched), catalog_root, "dim_room_type"),
+    }
+    published_nbhd = read_table(spark, catalog_root, "dim_neighbourhood")
+    published_rt = read_table(spark, catalog_root, "dim_room_type")
+    counts["fact_listing"] = publish_table(fact_listing(enriched, published_nbhd, published_rt), catalog_root,
+                                           "fact_listing")
     rows = audit_rows(spark, run_timestamp, counts)
     append_audit(rows, catalog_root)
     return rows.select("table_name", "row_count")

@@ -316,7 +316,8 @@ def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Null counts, null share and exact distinct counts per column."""
     names = ("listings_detailed", "reviews", "calendar")
-    return _union([profiling.profile_columns(table(spark, folder, t), t) for t in names])
+    profile = profiling.profile_tables({t: table(spark, folder, t) for t in names})
+    return profile.select("table", "column", "null_count", "null_pct", "n_unique")
 
 
 def profile_columns_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,7 +329,11 @@ def profile_columns_approx(spark: SparkSession, folder: str) -> DataFrame:
 def profile_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that repeat an earlier row in every column, per table."""
     names = ("listings_summary", "listings_detailed", "reviews", "calendar")
-    return _union([profiling.profile_duplicate_rows(table(spark, folder, t), t) for t in names])
+    listed = spark.range(1).select(F.explode(F.array(*[F.lit(t) for t in names])).alias("table"))
+    counted = profiling.duplicate_rows({t: table(spark, folder, t) for t in names})
+    return listed.join(counted, "table", "left").select(
+        "table", F.coalesce("table_rows", F.lit(0)).cast("bigint").alias("table_rows"),
+        F.coalesce("duplicate_rows", F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
 def null_ranking(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
-from roomlens.functions.text import null_if_missing_token
+from roomlens.functions.text import MISSING_TOKENS
 from roomlens.sources.schemas import BOUNDARIES, REVIEWS
 
 try:
@@ -50,27 +50,38 @@ def read_raw(spark: SparkSession, uri: str, fmt: str | None = None) -> DataFrame
     return spark.read.format(kind).load(uri)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def bind_schema(df: DataFrame, schema: StructType, null_tokens: bool = True) -> DataFrame:
     """Bind declared columns to the frame's columns by name and cast them.
 
     Declared columns absent from the input are left out rather than failing,
     so partial extracts still load. Text columns equal to a missing-value
     token become null, and numbers read from text become null when they do
-    not parse.
+    not parse. The projection is sent as one list of SQL expressions, which
+    keeps plan building cheap for wide tables.
     """
-    present = set(df.columns)
-    cols = []
+    present = {f.name: f.dataType for f in df.schema.fields}
+    tokens = ", ".join(_sql_text(t) for t in MISSING_TOKENS)
+    exprs = []
     for field in schema.fields:
         if field.name not in present:
             continue
-        c = F.col(f"`{field.name}`")
-        source_type = df.schema[field.name].dataType
+        c = _quoted(field.name)
+        source_type = present[field.name]
+        expr = c
         if null_tokens and isinstance(source_type, StringType):
-            c = null_if_missing_token(c)
+            expr = f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END"
         if source_type != field.dataType:
-            c = c.try_cast(field.dataType)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+            expr = f"try_cast({expr} AS {field.dataType.simpleString()})"
+        exprs.append(f"{expr} AS {c}")
+    return df.selectExpr(*exprs)
 
 
 def read_declared(

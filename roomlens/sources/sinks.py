@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roomlens.sources.schemas import AUDIT
@@ -39,9 +39,19 @@ def table_uri(catalog_root: str, name: str) -> str:
     return f"{catalog_root.rstrip('/')}/{name}"
 
 
-def publish_table(df: DataFrame, catalog_root: str, name: str) -> None:
-    """Replace a published table entirely, even when the new one is smaller."""
-    write_parquet(df, table_uri(catalog_root, name))
+def write_parquet_observed(df: DataFrame, uri: str, metrics: list | None = None, name: str = "written") -> dict:
+    """Replace a stage output with Parquet and return metrics gathered while
+    writing (by default its row count), without a second pass over the data."""
+    observation = Observation(name)
+    aggs = metrics or [F.count(F.lit(1)).alias("rows")]
+    write_parquet(df.observe(observation, *aggs), uri)
+    return observation.get
+
+
+def publish_table(df: DataFrame, catalog_root: str, name: str) -> int:
+    """Replace a published table entirely, even when the new one is smaller,
+    and return the number of rows now published under that name."""
+    return int(write_parquet_observed(df, table_uri(catalog_root, name), name=f"publish_{name}")["rows"])
 
 
 def read_table(spark: SparkSession, catalog_root: str, name: str) -> DataFrame:
