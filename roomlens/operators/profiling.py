@@ -38,13 +38,22 @@ def _columns_of(spark, tables: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, _SCHEMA_LIST)
 
 
+def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table and column: position, Spark type name, the table's
+    row count and column count. All row counts come from one aggregate."""
+    spark = next(iter(tables.values())).sparkSession
+    columns = _columns_of(spark, tables)
+    counted = _union_all([df.select(F.lit(t).alias("table")) for t, df in tables.items()]).groupBy("table").agg(
+        F.count(F.lit(1)).alias("table_rows"))
+    widths = spark.createDataFrame([(t, len(df.columns)) for t, df in tables.items()], "table string, n_columns bigint")
+    return columns.join(widths, "table").join(counted, "table", "left").select(
+        "table", "column", "position", "dtype", F.coalesce("table_rows", F.lit(0)).cast("bigint").alias("table_rows"),
+        "n_columns")
+
+
 def profile_shape(df: DataFrame, table: str) -> DataFrame:
-    """One row per column: table, column, 1-based position, Spark type name,
-    the table's row count and column count."""
-    columns = _columns_of(df.sparkSession, {table: df})
-    rows = df.agg(F.count(F.lit(1))).scalar()
-    return columns.select("table", "column", "position", "dtype", rows.alias("table_rows"),
-                          F.lit(len(df.columns)).cast("bigint").alias("n_columns"))
+    """Shape of one table (see ``table_shapes``)."""
+    return table_shapes({table: df})
 
 
 def comparable_text_sql(df: DataFrame, name: str) -> str:

@@ -96,5 +96,11 @@ def keep_min_group_size(df: DataFrame, key: str, min_rows: int = 30) -> DataFram
     The kept groups are one row each; the semi join is broadcast by adaptive
     execution once measured, so the rows are not shuffled by a hot key.
     """
-    kept = group_sizes(df, key, min_rows=min_rows).where("kept").select(key)
+    kept = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= min_rows)
+        .select(key)
+    )
     return df.join(kept, key, "left_semi")

@@ -310,7 +310,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Row count, column count and each column's position and type, per raw table."""
-    return _union([profiling.profile_shape(table(spark, folder, t), t) for t in PROFILED_TABLES])
+    return profiling.table_shapes({t: table(spark, folder, t) for t in PROFILED_TABLES})
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
