@@ -10,7 +10,7 @@ shuffle, which keeps the exchanged rows narrow.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -72,13 +72,23 @@ def comparable_text_sql(df: DataFrame, name: str) -> str:
     return f"CAST({c} AS STRING)"
 
 
-def _keyed(df: DataFrame) -> DataFrame:
-    return df.selectExpr(*[f"{comparable_text_sql(df, n)} AS {_quoted(n)}" for n in df.columns])
+ROW_KEY = "\u0000row"
 
 
-def _long_form(df: DataFrame, table: str) -> DataFrame:
-    names = df.columns
-    return _keyed(df).unpivot([], names, "column", "value").select(F.lit(table).alias("table"), "column", "value")
+def _keyed(df: DataFrame, with_row_digest: bool = False) -> DataFrame:
+    exprs = [f"{comparable_text_sql(df, n)} AS {_quoted(n)}" for n in df.columns]
+    if with_row_digest:
+        exprs.append(f"{row_digest_sql(df)} AS {_quoted(ROW_KEY)}")
+    return df.selectExpr(*exprs)
+
+
+def _long_form(df: DataFrame, table: str, with_row_digest: bool = False) -> DataFrame:
+    """``(table, column, value)`` rows; with ``with_row_digest`` each row also
+    contributes its digest under a reserved column name, so repeated rows are
+    counted in the same shuffle as the column values."""
+    keyed = _keyed(df, with_row_digest)
+    names = keyed.columns
+    return keyed.unpivot([], names, "column", "value").select(F.lit(table).alias("table"), "column", "value")
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -88,10 +98,10 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def column_statistics(tables: dict[str, DataFrame]) -> DataFrame:
+def column_statistics(tables: dict[str, DataFrame], with_row_digest: bool = False) -> DataFrame:
     """Null counts, exact distinct counts and row counts for every column of
     every table, from one shuffle over the stacked long forms."""
-    parts = [_long_form(df, t) for t, df in tables.items() if df.columns]
+    parts = [_long_form(df, t, with_row_digest) for t, df in tables.items() if df.columns]
     per_value = _union_all(parts).groupBy("table", "column", "value").agg(F.count(F.lit(1)).alias("_n"))
     return per_value.groupBy("table", "column").agg(
         F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("null_count"),
@@ -100,20 +110,28 @@ def column_statistics(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+def profile_tables(tables: dict[str, DataFrame], with_duplicates: bool = False) -> DataFrame:
     """Per table and column: null count, null share (2 decimals, half to even;
-    0.0 for an empty table) and exact distinct non-null values."""
+    0.0 for an empty table) and exact distinct non-null values, with the
+    table's rows; with ``with_duplicates`` also the table's repeated rows."""
     spark = next(iter(tables.values())).sparkSession
     columns = _columns_of(spark, tables)
-    stats = column_statistics(tables)
+    stats = column_statistics(tables, with_duplicates)
+    if with_duplicates:
+        # One row per table and column: the window spreads the digest row's
+        # figure over its table without a second pass over the data.
+        repeated = F.when(F.col("column") == ROW_KEY, F.col("_rows") - F.col("n_unique"))
+        stats = stats.withColumn("table_duplicate_rows", F.max(repeated).over(Window.partitionBy("table")).cast(
+            "bigint")).where(F.col("column") != ROW_KEY)
     joined = columns.join(stats, ["table", "column"], "left")
     null_count = F.coalesce(F.col("null_count"), F.lit(0)).cast("bigint")
     rows = F.coalesce(F.col("_rows"), F.lit(0))
+    extra = [F.coalesce(F.col("table_duplicate_rows"), F.lit(0)).alias("table_duplicate_rows")] if with_duplicates else []
     return joined.select(
         "table", "column", null_count.alias("null_count"),
         F.when(rows == 0, F.lit(0.0)).otherwise(round_half_even(F.lit(100.0) * null_count / rows, 2)).alias("null_pct"),
         F.coalesce(F.col("n_unique"), F.lit(0)).cast("bigint").alias("n_unique"),
-        "position", "dtype", rows.cast("bigint").alias("table_rows"),
+        "position", "dtype", rows.cast("bigint").alias("table_rows"), *extra,
     )
 
 
@@ -149,11 +167,15 @@ def profile_columns_approx(df: DataFrame, table: str, rsd: float = 0.01) -> Data
     ).orderBy("position").drop("position")
 
 
-def row_digest(df: DataFrame) -> Column:
-    """SHA-256 of a row's JSON form: equal exactly when all columns are equal,
-    nulls equal to nulls (a null field is omitted, and field names are kept)."""
+def row_digest_sql(df: DataFrame) -> str:
+    """SQL for the SHA-256 of a row's JSON form: equal exactly when all columns
+    are equal, nulls equal to nulls (a null field is omitted, names are kept)."""
     fields = ", ".join(f"'{n}', {comparable_text_sql(df, n)}" for n in df.columns)
-    return F.expr(f"sha2(to_json(named_struct({fields})), 256)")
+    return f"sha2(to_json(named_struct({fields})), 256)"
+
+
+def row_digest(df: DataFrame) -> Column:
+    return F.expr(row_digest_sql(df))
 
 
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
@@ -179,13 +201,12 @@ def profile_duplicate_rows(df: DataFrame, table: str) -> DataFrame:
 
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Stacked profile of every column of every table: type, nulls, distinct
-    values, the table's rows and its duplicate rows. Tables without rows are
-    skipped. One shuffle profiles all columns and one finds repeated rows."""
-    profile = profile_tables(tables)
-    dups = duplicate_rows(tables).select("table", F.col("duplicate_rows").alias("table_duplicate_rows"))
-    joined = profile.join(dups, "table", "left").where(F.col("table_rows") > 0)
-    return joined.select("table", "column", "dtype", "null_count", "null_pct", "n_unique", "table_rows",
-                         "table_duplicate_rows")
+    values, the table's rows and its repeated rows. Tables without rows are
+    skipped. One scan and one shuffle profile every column and count the
+    repeated rows of all tables."""
+    profile = profile_tables(tables, with_duplicates=True).where(F.col("table_rows") > 0)
+    return profile.select("table", "column", "dtype", "null_count", "null_pct", "n_unique", "table_rows",
+                          "table_duplicate_rows")
 
 
 def null_ranking(df: DataFrame) -> DataFrame:

@@ -7,13 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the operators are designed around: adaptive execution re-plans
-# joins and shuffle sizes from measured statistics, and splits skewed join
-# partitions.
+# joins and shuffle sizes from measured statistics and splits skewed join
+# partitions; streaming state lives in RocksDB so per-listing state can
+# outgrow executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
