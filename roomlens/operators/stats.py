@@ -178,23 +178,22 @@ def mean_ci_top_groups(df: DataFrame, group: str, value: str, k: int = 5) -> Dat
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every ordered pair, each over the rows where both values
     are present: regr_sxy / sqrt(regr_sxx regr_syy), null for fewer than two
-    rows or a constant column. One aggregate computes all pairs."""
+    rows or a constant column.
+
+    Each row is stacked into one ``(a, b, x, y)`` row per unordered pair and
+    the pairs are aggregated together; partial aggregation leaves one row per
+    pair and task before the shuffle.
+    """
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    cast = {c: F.col(c).cast("double") for c in columns}
-    aggs = []
-    for i, j in pairs:
-        a, b = cast[columns[i]], cast[columns[j]]
-        aggs += [
-            F.regr_count(b, a).alias(f"n_{i}_{j}"),
-            F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a))).alias(f"r_{i}_{j}"),
-        ]
-    one = df.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        for x, y in {(i, j), (j, i)}:
-            entries.append(F.struct(F.lit(columns[x]).alias("a"), F.lit(columns[y]).alias("b"),
-                                    F.col(f"n_{i}_{j}").cast("bigint").alias("n"), F.col(f"r_{i}_{j}").alias("r")))
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.a", "e.b", "e.n", "e.r")
+    quoted = [f"CAST(`{c}` AS DOUBLE)" for c in columns]
+    stacked = ", ".join(f"'{columns[i]}', '{columns[j]}', {quoted[i]}, {quoted[j]}" for i, j in pairs)
+    long = df.selectExpr(f"stack({len(pairs)}, {stacked}) AS (a, b, x, y)")
+    per_pair = long.groupBy("a", "b").agg(
+        F.expr("regr_count(y, x)").cast("bigint").alias("n"),
+        F.expr("try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x) * regr_syy(y, x)))").alias("r"))
+    mirrored = per_pair.where(F.col("a") != F.col("b")).select(
+        F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")
+    return per_pair.unionByName(mirrored)
 
 
 def price_drivers(matrix: DataFrame, target: str = "price") -> DataFrame:

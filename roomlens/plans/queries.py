@@ -112,7 +112,10 @@ def flag_repost_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaned_listings(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_listings(_detailed(spark, folder))
+    """Cleaned detailed listings, materialised once in the shared checkpoint
+    folder: the enrichment, dimensions and fact all read it, so it is
+    computed once and later plans start from it."""
+    return cleaning.clean_listings(_detailed(spark, folder)).checkpoint(eager=True)
 
 
 def quality_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +161,9 @@ def neighbourhood_aggregates_approx(spark: SparkSession, folder: str, accuracy:
 
 
 def enriched_listings(spark: SparkSession, folder: str) -> DataFrame:
-    return enrichment.enrich_listings(cleaned_listings(spark, folder), table(spark, folder, "reviews"), AS_OF)
+    """Enriched listings, materialised once like the cleaned ones."""
+    enriched = enrichment.enrich_listings(cleaned_listings(spark, folder), table(spark, folder, "reviews"), AS_OF)
+    return enriched.checkpoint(eager=True)
 
 
 def clip_price(spark: SparkSession, folder: str) -> DataFrame:
