@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomlens.session import shared_dir
+from roomlens.session import materialise
 
 _PART = "_range_part"
 
@@ -33,13 +33,10 @@ def running_sums_before(df: DataFrame, order_col: str, weights: list[str],
     numbers stay fixed when a lost executor's work is recomputed.
     """
     groups = list(groups or [])
-    spark = df.sparkSession
-    shared_dir(spark)
     keys = [*groups, order_col]
-    parted = (
+    parted = materialise(
         df.repartitionByRange(_range_partitions(df), *[F.col(k).asc_nulls_last() for k in keys])
         .withColumn(_PART, F.spark_partition_id())
-        .checkpoint(eager=True)
     )
     totals = parted.groupBy(_PART, *groups).agg(*[F.sum(w).alias(f"_tot_{w}") for w in weights])
     across = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

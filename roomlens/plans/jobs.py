@@ -17,6 +17,7 @@ lost executor recomputes from the last written stage, not from raw files.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,11 +110,16 @@ def publish_star_schema(spark: SparkSession, enriched: DataFrame, catalog_root:
     observed while each table is written. Audit rows are appended last, so a failed
     publication leaves no audit row. Returns ``(table_name, row_count)``.
     """
-    counts = {
-        "dim_host": publish_table(dim_host(enriched), catalog_root, "dim_host"),
-        "dim_neighbourhood": publish_table(dim_neighbourhood(enriched), catalog_root, "dim_neighbourhood"),
-        "dim_room_type": publish_table(dim_room_type(enriched), catalog_root, "dim_room_type"),
+    dimensions = {
+        "dim_host": dim_host(enriched),
+        "dim_neighbourhood": dim_neighbourhood(enriched),
+        "dim_room_type": dim_room_type(enriched),
     }
+    # The three dimensions are independent Spark jobs; submitting them
+    # together lets the scheduler run their stages side by side.
+    with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
+        futures = {name: pool.submit(publish_table, df, catalog_root, name) for name, df in dimensions.items()}
+        counts = {name: f.result() for name, f in futures.items()}
     published_nbhd = read_table(spark, catalog_root, "dim_neighbourhood")
     published_rt = read_table(spark, catalog_root, "dim_room_type")
     counts["fact_listing"] = publish_table(fact_listing(enriched, published_nbhd, published_rt), catalog_root,
@@ -134,9 +140,14 @@ def run_market_snapshot(spark: SparkSession, registry: MarketRegistry, market: s
     snapshot = registry.get(market)
     layout = RunLayout(output_root)
     tables = load_market_tables(spark, snapshot)
-    quality_report_job(tables, layout.quality_report)
-    cleaned, _ = clean_listings_job(spark, tables["listings_detailed"], layout.cleaned)
-    enriched = enrich_listings_job(spark, cleaned, tables["reviews"], snapshot.as_of, layout.enriched)
+    # The quality report profiles the raw tables and shares nothing with
+    # cleaning and enrichment, so it runs alongside them; it must finish
+    # before anything is published.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        report = pool.submit(quality_report_job, tables, layout.quality_report)
+        cleaned, _ = clean_listings_job(spark, tables["listings_detailed"], layout.cleaned)
+        enriched = enrich_listings_job(spark, cleaned, tables["reviews"], snapshot.as_of, layout.enriched)
+        report.result()
     published = publish_star_schema(spark, enriched, layout.catalog, run_timestamp)
     return audit_rows(spark, run_timestamp, {r["table_name"]: r["row_count"] for r in published.collect()})
 

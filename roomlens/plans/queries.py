@@ -28,7 +28,7 @@ from roomlens.operators import (
     warehouse,
 )
 from roomlens.plans import jobs
-from roomlens.session import new_run_dir
+from roomlens.session import materialise, new_run_dir
 from roomlens.sources.market import MarketRegistry, load_market_tables, snapshot_from_folder
 from roomlens.sources.readers import read_boundaries
 from roomlens.sources.sinks import read_audit
@@ -115,7 +115,7 @@ def cleaned_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned detailed listings, materialised once in the shared checkpoint
     folder: the enrichment, dimensions and fact all read it, so it is
     computed once and later plans start from it."""
-    return cleaning.clean_listings(_detailed(spark, folder)).checkpoint(eager=True)
+    return materialise(cleaning.clean_listings(_detailed(spark, folder)))
 
 
 def quality_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +163,7 @@ def neighbourhood_aggregates_approx(spark: SparkSession, folder: str, accuracy:
 def enriched_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched listings, materialised once like the cleaned ones."""
     enriched = enrichment.enrich_listings(cleaned_listings(spark, folder), table(spark, folder, "reviews"), AS_OF)
-    return enriched.checkpoint(eager=True)
+    return materialise(enriched)
 
 
 def clip_price(spark: SparkSession, folder: str) -> DataFrame:

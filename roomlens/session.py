@@ -96,3 +96,11 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.join("roomlens", os.path.relpath(path, package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialise(df):
+    """Write ``df`` to the shared checkpoint folder and return a frame that
+    reads it back, cutting the lineage so later plans start from it and a lost
+    executor recomputes from the checkpoint, not from the sources."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
