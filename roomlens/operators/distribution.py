@@ -24,9 +24,18 @@ def price_quantiles(df: DataFrame, column: str = "price") -> DataFrame:
 def price_quantiles_approx(df: DataFrame, column: str = "price", accuracy: int = 20000) -> DataFrame:
     """As ``price_quantiles`` from a Greenwald-Khanna sketch of relative rank
     error ``1 / accuracy``, merged across tasks; each result is an input value.
-    The maximum stays exact."""
+    The maximum stays exact.
+
+    The sketch returns the value at rank ceil(p n) for a fraction p; p is
+    chosen from the row count so that this is the rank nearest the exact
+    interpolation rank q (n - 1).
+    """
     v = F.col(column).cast("double")
-    qs = F.percentile_approx(v, F.array(*[F.lit(q) for q in PRICE_QUANTILES.values()]), accuracy)
+    n = df.where(v.isNotNull()).count()
+    if n == 0:
+        return df.agg(F.max(v).alias("max_price"), *[F.lit(None).cast("double").alias(k) for k in PRICE_QUANTILES])
+    fractions = [(round(q * (n - 1)) + 0.5) / n for q in PRICE_QUANTILES.values()]
+    qs = F.percentile_approx(v, F.array(*[F.lit(min(f, 1.0)) for f in fractions]), accuracy)
     one = df.agg(F.max(v).alias("max_price"), qs.alias("_q"))
     return one.select("max_price", *[F.col("_q")[i].alias(name) for i, name in enumerate(PRICE_QUANTILES)])
 
