@@ -16,6 +16,7 @@ ever dropped for lateness. State holds one small row per listing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,8 +72,17 @@ def start_review_summary(spark: SparkSession, landing_dir: str, checkpoint_dir:
     return _run(agg, checkpoint_dir, output_dir, available_now, processing_time)
 
 
+def _versions(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
+    """Every batch's rows; an empty typed table before the first batch lands."""
+    full = f"{schema}, {BATCH_COLUMN} bigint"
+    try:
+        return spark.read.schema(full).parquet(output_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
 def _latest_versions(spark: SparkSession, output_dir: str, keys: list[str], schema: str) -> DataFrame:
-    versions = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(output_dir)
+    versions = _versions(spark, output_dir, schema)
     value_cols = [c for c in versions.columns if c not in keys and c != BATCH_COLUMN]
     latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
@@ -104,9 +114,8 @@ def start_calendar_coverage(spark: SparkSession, landing_dir: str, checkpoint_di
 
 def read_calendar_coverage(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current audit row, from the counts of the latest batch."""
-    counts = spark.read.schema(
-        "total_rows bigint, price_null_count bigint, adjusted_price_null_count bigint, available_t bigint, "
-        f"available_f bigint, {BATCH_COLUMN} bigint").parquet(output_dir)
+    counts = _versions(spark, output_dir, "total_rows bigint, price_null_count bigint, "
+                       "adjusted_price_null_count bigint, available_t bigint, available_f bigint")
     value_cols = [c for c in counts.columns if c != BATCH_COLUMN]
     latest = counts.agg(F.max_by(F.struct(*value_cols), F.col(BATCH_COLUMN)).alias("_v"))
     return calendar_coverage_from_counts(latest.select(*[F.col(f"_v.{c}").alias(c) for c in value_cols]))

@@ -37,3 +37,9 @@ def test_calendar_coverage_stream_matches_batch(spark, scratch):
     batch = profiling.calendar_coverage(spark.createDataFrame(rows, CALENDAR)).first().asDict()
     assert streamed == batch
     assert batch["available_other"] == 1
+
+
+def test_summary_before_any_batch_is_empty(spark, scratch):
+    assert summaries.read_review_summary(spark, f"{scratch}/nothing").count() == 0
+    assert summaries.read_review_summary(spark, f"{scratch}/nothing").columns == [
+        "listing_id", "review_count_raw", "first_review_date", "last_review_date"]
