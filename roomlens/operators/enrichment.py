@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomlens.functions import cap_upper, parse_iso_date, round_half_even, safe_divide
-from roomlens.operators.ranking import grouped_median
+from roomlens.operators.ranking import grouped_percentile
 
 DAYS_PER_YEAR = 365.25
 DAYS_PER_MONTH = 30.44
@@ -69,18 +69,20 @@ def derived_fields(df: DataFrame, as_of: dt.date | str) -> DataFrame:
 def neighbourhood_aggregates(cleaned: DataFrame, key: str = "neighbourhood_cleansed") -> DataFrame:
     """Per neighbourhood: exact median price, row count and mean rating.
 
-    Null neighbourhoods form a group here; callers drop or blank it. The
-    median is computed from per-value counts, so a neighbourhood holding a
-    third of all listings is merged from its distinct prices only.
+    Null neighbourhoods form a group here; callers drop or blank it. Rows are
+    first combined to one row per (neighbourhood, price) with their counts and
+    rating sums, then one grouped aggregate takes the exact weighted median of
+    the distinct prices, so a neighbourhood holding a third of all listings is
+    merged from its distinct prices only, in a single shuffle.
     """
-    counts = cleaned.groupBy(key).agg(
-        F.count(F.lit(1)).alias("nbhd_listing_count"),
-        F.avg("review_scores_rating").alias("nbhd_avg_review_score"),
+    rating = F.col("review_scores_rating").cast("double")
+    per_price = cleaned.groupBy(key, "price").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(rating).alias("_rated"), F.sum(rating).alias("_rating_sum"))
+    return per_price.groupBy(key).agg(
+        grouped_percentile("price", 0.5, "_rows").alias("nbhd_median_price"),
+        F.sum("_rows").cast("bigint").alias("nbhd_listing_count"),
+        F.try_divide(F.sum("_rating_sum"), F.sum("_rated").cast("double")).alias("nbhd_avg_review_score"),
     )
-    medians = grouped_median(cleaned.select(key, "price"), "price", [key], "nbhd_median_price")
-    medians = medians.withColumnRenamed(key, "_median_key")
-    joined = counts.join(medians, F.col(key).eqNullSafe(F.col("_median_key")), "left")
-    return joined.select(key, "nbhd_median_price", "nbhd_listing_count", "nbhd_avg_review_score")
 
 
 def join_neighbourhood_stats(listings: DataFrame, stats: DataFrame, key: str = "neighbourhood_cleansed") -> DataFrame:
