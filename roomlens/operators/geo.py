@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomlens.operators.ranking import grouped_median
+from roomlens.operators.ranking import grouped_percentile
 from roomlens.sources.readers import geometry_shape
 
 
@@ -56,9 +56,9 @@ def choropleth_table(boundaries: DataFrame, listings: DataFrame, key: str = "nei
     exact median price. Boundaries without listings stay with 0 and null;
     listing neighbourhoods without a boundary do not appear."""
     keyed = listings.where(F.col(key).isNotNull()).select(key, value)
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n_listings"))
-    medians = grouped_median(keyed, value, [key], "median_price")
-    stats = counts.join(medians, key, "left")
+    per_value = keyed.groupBy(key, value).agg(F.count(F.lit(1)).alias("_rows"))
+    stats = per_value.groupBy(key).agg(F.sum("_rows").alias("n_listings"),
+                                       grouped_percentile(value, 0.5, "_rows").alias("median_price"))
     out = boundaries.select(key).join(stats, key, "left")
     return out.select(
         key, F.coalesce(F.col("n_listings"), F.lit(0)).cast("bigint").alias("n_listings"), "median_price")

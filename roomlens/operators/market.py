@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomlens.operators.ranking import grouped_median
+from roomlens.operators.ranking import grouped_percentile
 
 # Portfolio tiers by number of listings; "Large" starts at 21 listings.
 TIER_SINGLE = "Single (1)"
@@ -87,8 +87,9 @@ def median_price_by_group(df: DataFrame, groupings: tuple[str, ...] = ("room_typ
         part = df.where(F.col(g).isNotNull()).select(
             F.lit(g).alias("grouping"), F.col(g).cast("string").alias("group_value"), F.col(value).alias("v"))
         long = part if long is None else long.unionByName(part)
-    counts = long.groupBy("grouping", "group_value").agg(F.count("v").alias("n_priced"))
-    medians = grouped_median(long, "v", ["grouping", "group_value"], "median_price")
-    out = counts.join(medians, ["grouping", "group_value"], "left")
+    per_value = long.groupBy("grouping", "group_value", "v").agg(F.count(F.lit(1)).alias("_rows"))
+    out = per_value.groupBy("grouping", "group_value").agg(
+        grouped_percentile("v", 0.5, "_rows").alias("median_price"),
+        F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("n_priced"))
     return out.select("grouping", "group_value", "median_price", "n_priced").orderBy(
         "grouping", F.col("median_price").desc_nulls_last(), F.col("group_value").asc())
