@@ -113,10 +113,8 @@ def flag_repost_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaned_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned detailed listings, materialised once in the shared checkpoint
-    folder: the enrichment, dimensions and fact all read it, so it is
-    computed once and later plans start from it."""
-    return materialise(cleaning.clean_listings(_detailed(spark, folder)))
+    """Cleaned detailed listings, as a lazy plan over the raw table."""
+    return cleaning.clean_listings(_detailed(spark, folder))
 
 
 def quality_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +160,9 @@ def neighbourhood_aggregates_approx(spark: SparkSession, folder: str, accuracy:
 
 
 def enriched_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched listings, materialised once like the cleaned ones."""
+    """Enriched listings, materialised once in the shared checkpoint folder:
+    the three dimensions and the fact all read them, so they are computed
+    once and later plans start from the checkpoint."""
     enriched = enrichment.enrich_listings(cleaned_listings(spark, folder), table(spark, folder, "reviews"), AS_OF)
     return materialise(enriched)
 
