@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -70,24 +73,15 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
     Operators that run Python inside tasks need the package on every
-    executor. Where it is not installed there, a zip of it is written to the
-    shared folder and added with ``addPyFile``, which Spark distributes.
+    executor. A zip of it is built in a temporary folder of the driver and
+    handed to ``addPyFile``, which copies it to every executor whatever the
+    cluster's storage is.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark)}/python/{app}"
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local_target:
-        _SHIPPED.add(app)
-        return
-    os.makedirs(local_target, exist_ok=True)
-    archive = os.path.join(local_target, "roomlens.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="roomlens-package-"), "roomlens.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
@@ -95,7 +89,7 @@ def ship_package(spark: SparkSession) -> None:
                     path = os.path.join(root, name)
                     zf.write(path, os.path.join("roomlens", os.path.relpath(path, package_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    _SHIPPED.add(sc.applicationId)
 
 
 def materialise(df):
