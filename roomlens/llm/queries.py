@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomlens.llm import secret_scan, sharding
+from roomlens.llm import secret_scan, sharding, simhash
 from roomlens.llm.expressions import text_or_empty
 from roomlens.session import new_run_dir
 
@@ -52,3 +52,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
         secret_scan.listed(F.col("spans")).alias("spans"),
     )
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest document id of its near-duplicate group."""
+    groups = simhash.simhash_groups(documents(spark, folder), "doc_id", shingle_words=3, radius=2)
+    return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
