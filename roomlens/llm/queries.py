@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomlens.llm import secret_scan, sharding, simhash
+from roomlens.llm import decontamination, quality, secret_scan, sharding, simhash, toxicity
 from roomlens.llm.expressions import text_or_empty
 from roomlens.session import new_run_dir
 
@@ -58,3 +58,33 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest document id of its near-duplicate group."""
     groups = simhash.simhash_groups(documents(spark, folder), "doc_id", shingle_words=3, radius=2)
     return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages shared with benchmark items, and with which items."""
+    found = decontamination.benchmark_overlap(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), "doc_id")
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity (0 to 3), grade and verdict for every document, learned from the toxicity labels."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    model = toxicity.fit_severity(docs, spark.read.parquet(f"{folder}/labels.parquet"), "doc_id", "toxic")
+    return toxicity.score_severity(docs, model).drop("text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that a document is of good quality, for all documents, learned from four fifths of the labels.
+
+    Documents whose id's checksum is a multiple of five are never learned from (``held_out``).
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = documents(spark, folder).select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels, "doc_id", "quality"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
