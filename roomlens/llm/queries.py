@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomlens.llm import decontamination, quality, secret_scan, sharding, simhash, toxicity
+from roomlens.llm import decontamination, language_model, quality, secret_scan, segmentation, sharding, simhash, toxicity
 from roomlens.llm.expressions import text_or_empty
 from roomlens.session import new_run_dir
 
@@ -88,3 +88,22 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
     scored = quality.score_quality(docs, quality.fit_quality(docs, labels, "doc_id", "quality"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document under the recurrent model and under word frequencies.
+
+    Documents whose id's checksum leaves 1 when divided by five are not learned from (``held_out``).
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = language_model.score_texts(documents(spark, folder), "doc_id", train_on=~held_out)
+    return scored.select(
+        F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two different sampled segmentations of every document, with the checksum of the text decoded from each."""
+    sampled = segmentation.sample_segmentations(documents(spark, folder), "doc_id", samples=2)
+    return sampled.select(
+        F.col("key").alias("doc_id"), "sample", "piece_ids", F.size("piece_ids").alias("n_pieces"), "log_chance", "inclusion",
+        F.crc32("decoded").alias("decoded_crc32"))
