@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from roomlens.functions import erfc, regularized_beta, round_half_even, student_t_975
 from roomlens.operators.ranking import running_sums_before, value_at_rank
-from roomlens.operators.selection import keep_min_group_size, top_k
+from roomlens.operators.selection import top_k
+from roomlens.session import materialise
 
 SIGNIFICANCE = 0.05
 
@@ -124,14 +125,14 @@ def anova_oneway(df: DataFrame, group: str, value: str, min_rows: int = 30) -> D
     ``min_rows`` rows (rows without a value count toward that), then over
     non-null values only; a group left with no value is not counted in k.
 
-    Per-group moments come from one ``groupBy``; F, its p-value from the
+    Per-group moments come from one ``groupBy`` over one scan and are kept; F, its p-value from the
     regularized incomplete beta function, and eta squared from a second
     aggregate over one row per group.
     """
-    kept = keep_min_group_size(df.select(group, value), group, min_rows)
-    moments = kept.where(F.col(value).isNotNull()).groupBy(group).agg(
-        F.count(F.lit(1)).alias("n_g"), F.avg(F.col(value).cast("double")).alias("m_g"),
-        F.var_pop(F.col(value).cast("double")).alias("vp_g"))
+    number = F.col(value).cast("double")
+    moments = df.where(F.col(group).isNotNull()).groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(number).alias("n_g"), F.avg(number).alias("m_g"), F.var_pop(number).alias("vp_g"))
+    moments = materialise(moments.where((F.col("rows") >= min_rows) & (F.col("n_g") > 0)))
     total = moments.agg(F.sum("n_g").alias("_N"), F.sum(F.col("n_g") * F.col("m_g")).alias("_S"))
     n_all = total.select("_N").scalar()
     grand = total.select(F.try_divide(F.col("_S"), F.col("_N").cast("double"))).scalar()
@@ -191,9 +192,9 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     per_pair = long.groupBy("a", "b").agg(
         F.expr("regr_count(y, x)").cast("bigint").alias("n"),
         F.expr("try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x) * regr_syy(y, x)))").alias("r"))
-    mirrored = per_pair.where(F.col("a") != F.col("b")).select(
-        F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")
-    return per_pair.unionByName(mirrored)
+    one_way, other_way = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    orders = F.when(F.col("a") == F.col("b"), F.array(one_way)).otherwise(F.array(one_way, other_way))
+    return per_pair.select(F.explode(orders).alias("pair"), "n", "r").select("pair.a", "pair.b", "n", "r")
 
 
 def price_drivers(matrix: DataFrame, target: str = "price") -> DataFrame:

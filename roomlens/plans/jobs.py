@@ -77,8 +77,11 @@ def quality_report_job(tables: dict[str, DataFrame], output_uri: str) -> DataFra
 def clean_listings_job(spark: SparkSession, detailed: DataFrame, output_uri: str) -> tuple[DataFrame, dict]:
     """Clean detailed listings, write them as Parquet, and return the written
     table with the run's counts (all, flagged, id-duplicate, repost rows),
-    gathered while writing."""
+    gathered while writing and written beside it as ``<output>_counts``."""
     counts = write_parquet_observed(clean_listings(detailed), output_uri, quality_count_metrics(), "cleaning_counts")
+    names = sorted(counts)
+    report = spark.createDataFrame([tuple(int(counts[n] or 0) for n in names)], ", ".join(f"{n} bigint" for n in names))
+    write_parquet(report, f"{output_uri}_counts")
     return spark.read.parquet(output_uri), dict(counts)
 
 

@@ -9,7 +9,6 @@ storage (see ``roomlens.session.shared_dir``).
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roomlens.functions import cap_upper, parse_bathrooms_text, parse_price_text
 from roomlens.operators import (
+    activity,
     cleaning,
     distribution,
     enrichment,
@@ -34,8 +34,6 @@ from roomlens.sources.market import MarketRegistry, load_market_tables, snapshot
 from roomlens.sources.readers import read_boundaries
 from roomlens.sources.sinks import read_audit
 
-LOG = logging.getLogger(__name__)
-
 AS_OF = dt.date(2025, 9, 26)
 MARKET = "snapshot"
 RUN_TIMESTAMP = dt.datetime(2025, 9, 26, 0, 0, 0)
@@ -159,12 +157,17 @@ def neighbourhood_aggregates_approx(spark: SparkSession, folder: str, accuracy:
     )
 
 
-def enriched_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched listings, materialised once in the shared checkpoint folder:
-    the three dimensions and the fact all read them, so they are computed
-    once and later plans start from the checkpoint."""
-    enriched = enrichment.enrich_listings(cleaned_listings(spark, folder), table(spark, folder, "reviews"), AS_OF)
-    return materialise(enriched)
+def star_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns of enriched listings that the star schema uses, which need
+    no reviews. They are kept in the shared checkpoint folder, as the three
+    dimensions and the fact all read them."""
+    cleaned = cleaned_listings(spark, folder)
+    derived = enrichment.derived_fields(cleaned, AS_OF)
+    joined = enrichment.join_neighbourhood_stats(derived, enrichment.neighbourhood_aggregates(cleaned))
+    used = dict.fromkeys([
+        "id", "last_scraped", "neighbourhood_group_cleansed", warehouse.NEIGHBOURHOOD_KEY, *warehouse.ROOM_TYPE_KEY,
+        *warehouse.DIM_HOST_COLUMNS, *warehouse.FACT_MEASURES, *enrichment.NEIGHBOURHOOD_COLUMNS])
+    return materialise(joined.select(*(c for c in used if c in joined.columns)))
 
 
 def clip_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,17 +178,17 @@ def clip_price(spark: SparkSession, folder: str) -> DataFrame:
 # Star schema ---------------------------------------------------------------
 
 def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return jobs.build_star_schema(enriched_listings(spark, folder))
+    return jobs.build_star_schema(star_listings(spark, folder))
 
 
 def dim_host(spark: SparkSession, folder: str) -> DataFrame:
     """Host dimension, one row per host from its first listing row."""
-    return warehouse.dim_host(enriched_listings(spark, folder))
+    return warehouse.dim_host(enrichment.derived_fields(cleaned_listings(spark, folder), AS_OF))
 
 
 def dim_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
     """Neighbourhood dimension with ids by first appearance."""
-    return warehouse.dim_neighbourhood(enriched_listings(spark, folder))
+    return warehouse.dim_neighbourhood(star_listings(spark, folder))
 
 
 def dim_room_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,6 +226,23 @@ def star_join_listing_view(spark: SparkSession, folder: str) -> DataFrame:
                                             star["dim_room_type"])
 
 
+# Activity ------------------------------------------------------------------
+
+def calendar_availability_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of available nights per neighbourhood and night."""
+    return activity.availability_by_neighbourhood(table(spark, folder, "calendar"), cleaned_listings(spark, folder))
+
+
+def host_response_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median response and acceptance rate of hosts per portfolio tier."""
+    return activity.host_response_profile(_detailed(spark, folder))
+
+
+def review_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews per listing and calendar month."""
+    return activity.reviews_by_month(table(spark, folder, "reviews"))
+
+
 # Jobs that write -----------------------------------------------------------
 
 def load_market_dataset(spark: SparkSession, folder: str) -> DataFrame:
@@ -601,11 +621,10 @@ def hypothesis_test_summary(spark: SparkSession, folder: str) -> DataFrame:
 # Price models ------------------------------------------------------------------
 
 def ml_training_set(spark: SparkSession, folder: str) -> DataFrame:
-    """Training rows of the price model: six features and price."""
+    """Training rows of the price model: six features and price. The row count
+    and the price's mean, median and deviation are written as ``training_summary``."""
     rows = modelling.training_rows(_detailed(spark, folder), keep_id=False)
-    summary = modelling.training_summary(rows).first()
-    LOG.info("training rows %s, price mean %s, median %s, std %s", summary["n_rows"], summary["mean"],
-             summary["median"], summary["std"])
+    modelling.training_summary(rows).write.parquet(f"{new_run_dir(spark, 'ml_training_set')}/training_summary")
     return rows
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from roomlens.functions.text import MISSING_TOKENS
+from roomlens.session import materialise
 from roomlens.sources.schemas import BOUNDARIES, REVIEWS
 
 try:
@@ -15,7 +16,7 @@ try:
 except ImportError:
     Py4JJavaError = RuntimeError
 
-UNREADABLE_ERRORS = (AnalysisException, Py4JJavaError, FileNotFoundError)
+UNREADABLE_ERRORS = (PySparkException, Py4JJavaError, FileNotFoundError)
 
 
 def _format_of(uri: str, fmt: str | None) -> str:
@@ -103,15 +104,11 @@ def read_reviews_or_empty(spark: SparkSession, uri: str, fmt: str | None = None)
     """Reviews bound to their five loaded columns, or an empty typed table
     when the file is missing or unreadable.
 
-    Resolving the schema reads the Parquet footer or CSV header; a Parquet
-    row count then comes from file metadata, so a broken file is caught
-    here without scanning the data.
+    A file can be damaged anywhere, so the loaded columns are read through
+    once and kept in the shared checkpoint folder, which later steps read.
     """
     try:
-        df = read_declared(spark, uri, REVIEWS, fmt)
-        if _format_of(uri, fmt) == "parquet":
-            df.limit(1).count()
-        return df
+        return materialise(read_declared(spark, uri, REVIEWS, fmt))
     except UNREADABLE_ERRORS:
         return empty_frame(spark, REVIEWS)
 
