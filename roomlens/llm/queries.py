@@ -105,5 +105,5 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two different sampled segmentations of every document, with the checksum of the text decoded from each."""
     sampled = segmentation.sample_segmentations(documents(spark, folder), "doc_id", samples=2)
     return sampled.select(
-        F.col("key").alias("doc_id"), "sample", "piece_ids", F.size("piece_ids").alias("n_pieces"), "log_chance", "inclusion",
+        F.col("key").alias("doc_id"), "sample", "piece_ids", F.size("piece_ids").alias("n_pieces"), "log_chance", "log_inclusion",
         F.crc32("decoded").alias("decoded_crc32"))

@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from itertools import count
+from math import exp, expm1, log
 from zlib import crc32
 
 import numpy as np
@@ -87,50 +88,55 @@ class Lattice:
 
     def add(self, stretch: str) -> int:
         """Number of the stretch's first node."""
-        begun, size, start = self.pieces.begun, len(stretch), self.nodes
-        degrees, chances, targets, ids = self.new
+        known, plain, size = self.pieces.begun.get, self.pieces.plain, len(stretch)
+        degrees, weights, targets, ids = self.new
         onward = [0.0] * size + [1.0]  # summed weight of all ways to the end
-        nodes: list[list[tuple[int, int, float]]] = [[] for _ in onward]  # the end has no edges
+        number = [-1] * (size + 1)
         for i in range(size - 1, -1, -1):
-            out, total = nodes[i], 0.0
+            own_weights, own_targets, own_ids = [], [], []
             for j in range(i + 1, size + 1):
-                part = stretch[i:j]
-                if part not in begun:
+                found = known(stretch[i:j], OWN_MARK)
+                if found is OWN_MARK:
                     break
-                if found := begun[part]:
-                    weight = found[1] * onward[j]
-                    total += weight
-                    out.append((j, found[0], weight))
-            if stretch[i] not in self.pieces.plain:  # bytes, one after another, on nodes beyond the end
+                if found:
+                    own_ids.append(found[0])
+                    own_targets.append(number[j])
+                    own_weights.append(found[1] * onward[j])
+            if stretch[i] not in plain:  # bytes, one after another
                 octets = (SPACE if stretch[i] == OWN_MARK else stretch[i]).encode("utf-8", "surrogatepass")
-                path = [i, *range(len(nodes), len(nodes) + len(octets) - 1), i + 1]
-                nodes += [[(after, self.pieces.of_byte[octet], 1.0)] for after, octet in zip(path[2:], octets[1:])]
-                out.append((path[1], self.pieces.of_byte[octets[0]], onward[i + 1] * 1e-3))
-                total += onward[i + 1] * 1e-3
-            nodes[i] = [(j, piece, weight / total) for j, piece, weight in reversed(out)]
-            onward[i] = total
+                after = number[i + 1]
+                for octet in octets[:0:-1]:
+                    degrees.append(1)
+                    weights.append(1.0)
+                    targets.append(after)
+                    ids.append(self.pieces.of_byte[octet])
+                    after, self.nodes = self.nodes, self.nodes + 1
+                own_ids.append(self.pieces.of_byte[octets[0]])
+                own_targets.append(after)
+                own_weights.append(onward[i + 1] * 1e-3)
+            # The longest pieces, which are the likeliest, come first.
+            ids += own_ids[::-1]
+            targets += own_targets[::-1]
+            weights += own_weights[::-1]
+            degrees.append(len(own_ids))
+            number[i], self.nodes = self.nodes, self.nodes + 1
+            onward[i] = total = sum(own_weights)
             if not 1e-100 < total < 1e100:  # only ratios within the reach of a piece matter
                 reach = slice(i, i + self.pieces.longest + 1)
                 onward[reach] = [w / total for w in onward[reach]]
-        for out in nodes:
-            degrees.append(len(out))
-            for j, piece, chance in out:
-                targets.append(-1 if j == size else start + j)
-                ids.append(piece)
-                chances.append(chance)
-        self.nodes += len(nodes)
-        return start
+        return number[0]
 
     def settle(self) -> None:
         """Move the edges of new stretches into the columns."""
-        degrees, chances, targets, ids = self.new
+        degrees, weights, targets, ids = self.new
         if not degrees:
             return
         ends = np.cumsum(degrees)
         firsts = ends - degrees
+        chances = np.array(weights) / np.repeat(np.add.reduceat(weights, firsts), degrees)
         sums = np.concatenate(([0.0], np.cumsum(chances)))
         upto = sums[1:] - np.repeat(sums[firsts], degrees)
-        upto[ends[np.array(degrees) > 0] - 1] = 1.0
+        upto[ends - 1] = 1.0
         with np.errstate(divide="ignore"):
             fresh = upto, np.log(chances), targets, ids
         self.first_edges = np.concatenate((self.first_edges, self.first_edges[-1] + ends))
@@ -149,6 +155,11 @@ class Lattice:
         return np.array(starts, np.int64)
 
 
+def _log_inclusion(margin: float) -> float:
+    """Log chance that Gumbel noise lifts a log chance over a threshold that lies ``margin`` below it."""
+    return margin if margin < -30 else log(-expm1(-exp(min(margin, 700.0))))
+
+
 class Sampler:
     """Draws from a lattice's edges as they are now."""
 
@@ -183,7 +194,7 @@ class Sampler:
         return np.array([e for e in range(self.first_edges[node - 1], self.first_edges[node]) if e not in excluded], np.int64)
 
     def distinct(self, starts: np.ndarray, k: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
-        """Up to ``k`` different segmentations, likeliest after noise first: piece ids, log chance, chance to be in the sample."""
+        """Up to ``k`` different segmentations, likeliest after noise first: piece ids, log chance, log chance to be in the sample."""
         found, ties = [], count()
         heap = [(-random.gumbel(), next(ties), None)]
         while heap and len(found) < k:
@@ -218,14 +229,14 @@ class Sampler:
                 gone = (*excluded, int(edges[where])) if where == at else (int(edges[where]),)
                 heapq.heappush(heap, (-float(best[i]), next(ties), (edges, owners, where, gone)))
         following = -heap[0][0] if heap else -np.inf
-        return [(self.ids[e], chance, float(-np.expm1(-np.exp(min(chance - following, 700.0))))) for e, chance in found]
+        return [(self.ids[e], chance, _log_inclusion(chance - following)) for e, chance in found]
 
 
 def sample_segmentations(df: DataFrame, key: str, text: str = "text", samples: int = 2, model_dir: str | None = None, seed: int = 1) -> DataFrame:
-    """``(key, sample, piece_ids, log_chance, inclusion, decoded)`` with up to ``samples`` different rows for every row of ``df``.
+    """``(key, sample, piece_ids, log_chance, log_inclusion, decoded)`` with up to ``samples`` different rows for every row of ``df``.
 
     ``log_chance`` is the segmentation's natural log chance among all of the
-    text, and ``inclusion`` the chance that a sample this large has it, for weighting.
+    text, and ``log_inclusion`` that of a sample this large to hold it, for weighting.
     ``decoded`` is the text read back from the ids. Draws depend on ``seed`` and the row's key
     alone. Texts with fewer segmentations have fewer rows: a null or empty text
     has one. Rows that share key and text have equal samples. ``model_dir`` holds
@@ -248,8 +259,8 @@ def sample_segmentations(df: DataFrame, key: str, text: str = "text", samples: i
                     random = np.random.Generator(np.random.PCG64(crc32((name or "").encode()) + (seed << 32)))
                     for k, (ids, chance, inclusion) in enumerate(sampler.distinct(first, samples, random)):
                         rows.append((own, k, ids, chance, inclusion, pieces.value.decode(ids.tolist())))
-                yield pd.DataFrame(rows, columns=["key", "sample", "piece_ids", "log_chance", "inclusion", "decoded"])
+                yield pd.DataFrame(rows, columns=["key", "sample", "piece_ids", "log_chance", "log_inclusion", "decoded"])
 
     kind = df.schema[key].dataType.simpleString()
     rows = df.select(F.col(key).alias("key"), F.col(key).cast("string").alias("name"), F.col(text).alias("text"))
-    return rows.mapInPandas(sampled, f"key {kind}, sample int, piece_ids array<int>, log_chance double, inclusion double, decoded string")
+    return rows.mapInPandas(sampled, f"key {kind}, sample int, piece_ids array<int>, log_chance double, log_inclusion double, decoded string")

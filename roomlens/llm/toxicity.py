@@ -21,6 +21,10 @@ from roomlens.llm.words import plain_words
 from roomlens.session import materialise, ship_package
 
 
+#: Chi square that a word without any bearing on the label exceeds once in a thousand times.
+SIGNIFICANT = 10.83
+
+
 @dataclass(frozen=True)
 class SeverityModel:
     """``weights`` by word and one ``threshold`` for each grade above zero, in rising order."""
@@ -79,7 +83,7 @@ def fit_severity(
     square). Labels say only whether a text is abusive, so abusive texts are graded by
     how many abusive words they hold: thirds of them get grades 1 to 3. Abusive are
     words found at least ten times as often in abusive texts. Without
-    labels of both classes every text has severity 0.
+    labels of both classes, or words that tell them apart, every text has severity 0.
     """
     ship_package(df.sparkSession)
 
@@ -96,7 +100,10 @@ def fit_severity(
         return SeverityModel({}, np.full(top_grade, 50.0))
     seen = counted.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.sum("label").alias("bad"), F.count(F.lit(1)).alias("n"))
     excess = F.col("bad") - F.col("n") * (bad / size)
-    ranked = seen.where("n >= 3").orderBy(F.desc(excess * excess / (F.col("n") * (1 - F.col("n") / (size + 1.0)))), "word").limit(terms).collect()
+    chi_square = excess * excess / (F.col("n") * (1 - F.col("n") / (size + 1.0)) * (bad / size) * (1 - bad / size))
+    ranked = seen.where((F.col("n") >= 3) & (chi_square > SIGNIFICANT)).orderBy(F.desc(chi_square), "word").limit(terms).collect()
+    if not ranked:
+        return SeverityModel({}, np.full(top_grade, 50.0))
     vocabulary = {bytes(r.word): k for k, r in enumerate(ranked)}
     marked = np.array([r.bad * (size - bad + 1) >= 10 * (r.n - r.bad + 1) * bad for r in ranked], bool)
 
