@@ -31,8 +31,8 @@ OWN_MARK = "\udc81"
 #: No piece goes on after a letter or digit with anything else, or contains a line break, so texts fall into
 #: stretches: spaces, other signs, then letters and digits. "²" is left out, as one piece has a full stop after it.
 _STRETCHES = re.compile(f"\n|(?=[^\n]){SPACE}*(?:[^\\w{SPACE}\n]|[_²])*[^\\W_²]*")
-#: Edges kept for words that come again, about 100 MB; the store is emptied beyond.
-HELD_EDGES = 5_000_000
+#: Edges kept for words that come again, about 60 MB; the store is emptied beyond.
+HELD_EDGES = 3_000_000
 
 
 class Pieces:
