@@ -14,7 +14,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 from math import exp, expm1, log
 from zlib import crc32
 
@@ -33,6 +33,10 @@ OWN_MARK = "\udc81"
 _STRETCHES = re.compile(f"\n|(?=[^\n]){SPACE}*(?:[^\\w{SPACE}\n]|[_²])*[^\\W_²]*")
 #: Edges kept for words that come again, about 60 MB; the store is emptied beyond.
 HELD_EDGES = 3_000_000
+#: Parts stretches that are looked at together; no piece contains it.
+GAP = "\0"
+#: Characters of new stretches looked at together, unless a single stretch is longer.
+CHUNK = 200_000
 
 
 class Pieces:
@@ -49,17 +53,28 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         size = model.get_piece_size()
         total = np.log(np.sum(1 / np.arange(1.0, size + 1)))
-        plain = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        self.plain = {model.id_to_piece(i): (i, float(np.exp(-sharpness * (np.log(i + 1) + total)))) for i in plain}
-        self.of_byte = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
-        if len(self.of_byte) < 256 or any(_STRETCHES.match(p)[0] != p for p in self.plain if not p.isdigit()):
+        plain = {
+            model.id_to_piece(i): i for i in range(size)
+            if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
+        octets = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
+        if len(octets) < 256 or any(_STRETCHES.match(p)[0] != p or GAP in p for p in plain if not p.isdigit()):
             raise ValueError(f"{model_file}: pieces must fall back to bytes and not cross the ends of words")
-        self.longest = max(map(len, self.plain))
-        self.begun = {p[:k]: None for p in self.plain for k in range(1, len(p))} | self.plain
+        self.of_byte = np.array([octets[b] for b in range(256)], np.int32)
+        self.logs = -sharpness * (np.log(np.arange(1.0, size + 1)) + total)
+        self.longest = max(map(len, plain))
+        # All beginnings of pieces, numbered, and how each goes on: its number and the next character.
+        begun = {"": 0}
+        for piece in plain:
+            for k in range(1, len(piece) + 1):
+                begun.setdefault(piece[:k], len(begun))
+        steps = np.array([begun[b[:-1]] << 21 | ord(b[-1]) for b in begun if b] + [np.iinfo(np.int64).max])
+        self.after = np.argsort(steps) + 1
+        self.steps = steps[self.after - 1]
+        self.piece_of = np.array([plain.get(b, -1) for b in begun], np.int32)
         self.spelt = [b""] * size
-        for piece, (i, _) in self.plain.items():
+        for piece, i in plain.items():
             self.spelt[i] = piece.replace(SPACE, " ").encode()
-        for byte, i in self.of_byte.items():
+        for byte, i in octets.items():
             self.spelt[i] = bytes([byte])
 
     def decode(self, ids: list[int]) -> str:
@@ -67,12 +82,21 @@ class Pieces:
         return b"".join(map(self.spelt.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
 
 
+def _utf8(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of bytes of each character and its bytes, in a row of four."""
+    size = 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
+    shifts = 6 * (size[:, None] - 1 - np.arange(4))
+    octets = 0x80 | codes[:, None] >> np.maximum(shifts, 0) & 0x3F
+    octets[:, 0] = np.array([0, 0, 0xC0, 0xE0, 0xF0])[size] | codes >> shifts[:, 0]
+    return size, octets
+
+
 class Lattice:
     """Edges of all stretches seen so far, one node after another.
 
     For each edge ``columns`` has the chance, given the node, of it or an edge before it,
-    the log chance of it alone, the node it leads to and its piece. ``first_edges``
-    has each node's first edge and, at last, the number of edges.
+    the log chance of it alone, the node it leads to (-1 at a stretch's end) and its
+    piece. ``first_edges`` has each node's first edge and, at last, the number of edges.
     """
 
     def __init__(self, pieces: Pieces):
@@ -81,78 +105,91 @@ class Lattice:
 
     def clear(self) -> None:
         self.starts: dict[str, int] = {}
-        self.nodes = 0
         self.columns = [np.empty(0, kind) for kind in (np.float64, np.float32, np.int32, np.int32)]
         self.first_edges = np.zeros(1, np.int64)
-        self.new: tuple[list, ...] = [], [], [], []
-
-    def add(self, stretch: str) -> int:
-        """Number of the stretch's first node."""
-        known, plain, size = self.pieces.begun.get, self.pieces.plain, len(stretch)
-        degrees, weights, targets, ids = self.new
-        onward = [0.0] * size + [1.0]  # summed weight of all ways to the end
-        number = [-1] * (size + 1)
-        for i in range(size - 1, -1, -1):
-            own_weights, own_targets, own_ids = [], [], []
-            for j in range(i + 1, size + 1):
-                found = known(stretch[i:j], OWN_MARK)
-                if found is OWN_MARK:
-                    break
-                if found:
-                    own_ids.append(found[0])
-                    own_targets.append(number[j])
-                    own_weights.append(found[1] * onward[j])
-            if stretch[i] not in plain:  # bytes, one after another
-                octets = (SPACE if stretch[i] == OWN_MARK else stretch[i]).encode("utf-8", "surrogatepass")
-                after = number[i + 1]
-                for octet in octets[:0:-1]:
-                    degrees.append(1)
-                    weights.append(1.0)
-                    targets.append(after)
-                    ids.append(self.pieces.of_byte[octet])
-                    after, self.nodes = self.nodes, self.nodes + 1
-                own_ids.append(self.pieces.of_byte[octets[0]])
-                own_targets.append(after)
-                own_weights.append(onward[i + 1] * 1e-3)
-            # The longest pieces, which are the likeliest, come first.
-            ids += own_ids[::-1]
-            targets += own_targets[::-1]
-            weights += own_weights[::-1]
-            degrees.append(len(own_ids))
-            number[i], self.nodes = self.nodes, self.nodes + 1
-            onward[i] = total = sum(own_weights)
-            if not 1e-100 < total < 1e100:  # only ratios within the reach of a piece matter
-                reach = slice(i, i + self.pieces.longest + 1)
-                onward[reach] = [w / total for w in onward[reach]]
-        return number[0]
-
-    def settle(self) -> None:
-        """Move the edges of new stretches into the columns."""
-        degrees, weights, targets, ids = self.new
-        if not degrees:
-            return
-        ends = np.cumsum(degrees)
-        firsts = ends - degrees
-        chances = np.array(weights) / np.repeat(np.add.reduceat(weights, firsts), degrees)
-        sums = np.concatenate(([0.0], np.cumsum(chances)))
+
+    def starts_of(self, texts: list[str | None]) -> list[np.ndarray]:
+        """For each text the first nodes of its stretches, in order."""
+        split = [_STRETCHES.findall(SPACE + (t or "").replace(SPACE, OWN_MARK).replace(" ", SPACE)) for t in texts]
+        new, size = [], 0
+        for stretch in dict.fromkeys(chain.from_iterable(split)):
+            if stretch in self.starts:
+                continue
+            if new and size + len(stretch) > CHUNK:
+                self._add(new)
+                new, size = [], 0
+            new.append(stretch)
+            size += len(stretch)
+        if new:
+            self._add(new)
+        return [np.fromiter(map(self.starts.__getitem__, stretches), np.int64, len(stretches)) for stretches in split]
+
+    def _covering(self, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where pieces start and stop in a row of characters, and which; -1 for a character that no piece begins and ends with."""
+        pieces, found = self.pieces, []
+        at, head, size = np.flatnonzero(left), 0, 0
+        alone = left == 0
+        while len(at):
+            step = head << 21 | codes[at + size]
+            where = np.searchsorted(pieces.steps, step)
+            on = pieces.steps[where] == step
+            at, head, size = at[on], pieces.after[where[on]], size + 1
+            piece = pieces.piece_of[head]
+            whole = piece >= 0
+            found.append((at[whole], at[whole] + size, piece[whole]))
+            if size == 1:
+                alone[at[whole]] = True
+        spelt = np.flatnonzero(~alone)
+        found.append((spelt, spelt + 1, np.full(len(spelt), -1, np.int32)))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _add(self, stretches: list[str]) -> None:
+        """Put new stretches behind the others."""
+        codes = np.frombuffer((GAP.join(stretches) + GAP).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        sizes = np.fromiter(map(len, stretches), np.int64, len(stretches)) + 1
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes)) - 1  # characters up to the stretch's end
+        start, stop, piece = self._covering(codes, left)
+        # Nodes by their distance from the end; the longest pieces, which are the likeliest, come first.
+        order = np.argsort((left[start] * len(codes) + start) * (self.pieces.longest + 1) - (stop - start))
+        start, stop, piece = start[order], stop[order], piece[order]
+        firsts = np.flatnonzero(np.diff(start, prepend=-1))
+        degrees = np.diff(firsts, append=len(start))
+        logs = np.where(piece < 0, log(1e-3), self.pieces.logs[piece])
+
+        onward = np.zeros(len(codes))  # log of the summed weight of all ways to the end
+        nodes = np.searchsorted(left[start[firsts]], np.arange(1, left.max() + 2))
+        edges = np.append(firsts, len(start))[nodes]
+        for i, j, a, b in zip(nodes[:-1].tolist(), nodes[1:].tolist(), edges[:-1].tolist(), edges[1:].tolist()):
+            ways, own = logs[a:b] + onward[stop[a:b]], firsts[i:j] - a
+            most = np.maximum.reduceat(ways, own)
+            total = most + np.log(np.add.reduceat(np.exp(ways - np.repeat(most, degrees[i:j])), own))
+            onward[start[firsts[i:j]]] = total
+            logs[a:b] = ways - np.repeat(total, degrees[i:j])
+        sums = np.concatenate(([0.0], np.cumsum(np.exp(logs))))
         upto = sums[1:] - np.repeat(sums[firsts], degrees)
-        upto[ends - 1] = 1.0
-        with np.errstate(divide="ignore"):
-            fresh = upto, np.log(chances), targets, ids
+        upto[firsts + degrees - 1] = 1.0
+
+        known = len(self.first_edges) - 1
+        node_at = np.full(len(codes), -1)
+        node_at[start[firsts]] = known + np.arange(len(firsts))
+        target = node_at[stop]
+        # A character without a piece is a chain of bytes, with nodes of their own between them.
+        spelt = np.flatnonzero(piece < 0)
+        own = codes[start[spelt]]
+        length, octets = _utf8(np.where(own == ord(OWN_MARK), ord(SPACE), own))
+        piece[spelt] = self.pieces.of_byte[octets[:, 0]]
+        inner = np.arange(1, 4) < length[:, None]
+        following = np.where(np.arange(2, 5) < length[:, None], known + len(firsts) + np.cumsum(inner).reshape(inner.shape), target[spelt, None])
+        target[spelt] = np.where(length > 1, known + len(firsts) + np.cumsum(length - 1) - (length - 1), target[spelt])
+        extra = int(inner.sum())
+
+        fresh = (
+            np.append(upto, np.ones(extra)), np.append(logs, np.zeros(extra)), np.append(target, following[inner]),
+            np.append(piece, self.pieces.of_byte[octets[:, 1:][inner]]))
+        ends = np.append(firsts + degrees, len(start) + 1 + np.arange(extra))
         self.first_edges = np.concatenate((self.first_edges, self.first_edges[-1] + ends))
-        self.columns = [np.concatenate((old, np.asarray(new, old.dtype))) for old, new in zip(self.columns, fresh)]
-        self.new = [], [], [], []
-
-    def starts_of(self, text: str | None) -> np.ndarray:
-        """First nodes of the text's stretches, in order."""
-        marked = SPACE + (text or "").replace(SPACE, OWN_MARK).replace(" ", SPACE)
-        stretches = _STRETCHES.findall(marked)
-        starts = list(map(self.starts.get, stretches))
-        for i, start in enumerate(starts):
-            if start is None:
-                known = self.starts.get(stretches[i])
-                starts[i] = self.starts[stretches[i]] = self.add(stretches[i]) if known is None else known
-        return np.array(starts, np.int64)
+        self.columns = [np.concatenate((old, new.astype(old.dtype))) for old, new in zip(self.columns, fresh)]
+        self.starts.update(zip(stretches, node_at[np.cumsum(sizes) - sizes].tolist()))
 
 
 def _log_inclusion(margin: float) -> float:
@@ -164,7 +201,6 @@ class Sampler:
     """Draws from a lattice's edges as they are now."""
 
     def __init__(self, lattice: Lattice):
-        lattice.settle()
         self.upto, self.logs, self.targets, self.ids = lattice.columns
         self.first_edges = lattice.first_edges
 
@@ -224,7 +260,7 @@ class Sampler:
             choices = np.flatnonzero(left > 0)
             mass = np.log(left[choices]) + (sums - logs)[at + choices]
             best = mass - np.log(np.exp(mass - value) + random.standard_exponential(len(mass)))
-            for i in np.argsort(-best)[:k + 1]:
+            for i in np.argpartition(-best, min(k, len(best) - 1))[:k + 1] if len(best) else ():
                 where = at + int(choices[i])
                 gone = (*excluded, int(edges[where])) if where == at else (int(edges[where]),)
                 heapq.heappush(heap, (-float(best[i]), next(ties), (edges, owners, where, gone)))
@@ -253,7 +289,7 @@ def sample_segmentations(df: DataFrame, key: str, text: str = "text", samples: i
                 batch = whole.iloc[at:at + 500]
                 if len(lattice.columns[0]) > HELD_EDGES:
                     lattice.clear()
-                starts = [lattice.starts_of(t) for t in batch["text"]]
+                starts = lattice.starts_of(list(batch["text"]))
                 sampler, rows = Sampler(lattice), []
                 for own, name, first in zip(batch["key"], batch["name"], starts):
                     random = np.random.Generator(np.random.PCG64(crc32((name or "").encode()) + (seed << 32)))

@@ -85,7 +85,7 @@ def test_segmentations_decode_and_do_not_repeat(spark, tokenizer_dir):
 
 def test_segmentations_are_drawn_by_their_chance(tokenizer_dir):
     lattice = segmentation.Lattice(segmentation.Pieces(f"{tokenizer_dir}/piece_bpe_32k.model"))
-    starts = lattice.starts_of("the a")
+    starts, = lattice.starts_of(["the a"])
     sampler, random_, n = segmentation.Sampler(lattice), np.random.default_rng(1), 4000
     first, weighted, chance = Counter(), Counter(), {}
     for _ in range(n):
