@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from roomlens.functions import cap_upper, parse_iso_date, round_half_even, safe_divide
 from roomlens.operators.ranking import grouped_percentile
+from roomlens.operators.selection import broadcast_if_small
+from roomlens.session import materialise
 
 DAYS_PER_YEAR = 365.25
 DAYS_PER_MONTH = 30.44
@@ -89,10 +91,11 @@ def join_neighbourhood_stats(listings: DataFrame, stats: DataFrame, key: str = "
     """Attach neighbourhood aggregates to every listing; a null neighbourhood
     matches nothing and gets null aggregates.
 
-    The aggregate has one row per neighbourhood. Adaptive execution measures
-    it and broadcasts it, so the listing side is not shuffled by a skewed key.
+    The aggregate has one row per neighbourhood. It is computed first and
+    broadcast if its row count allows, so listings are not shuffled by a skewed key.
     """
     right = stats.where(F.col(key).isNotNull()).select(F.col(key).alias("_stats_key"), *NEIGHBOURHOOD_COLUMNS)
+    right = broadcast_if_small(materialise(right))
     joined = listings.join(right, listings[key] == right["_stats_key"], "left")
     return joined.drop("_stats_key")
 

@@ -46,7 +46,8 @@ def running_sums_before(df: DataFrame, order_col: str, weights: list[str],
     )
     within = Window.partitionBy(_PART, *groups).orderBy(F.col(order_col).asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
-    joined = parted.join(F.broadcast(offsets), [_PART, *groups], "inner")
+    # Without groups there is one row per partition; with groups their number is not known here.
+    joined = parted.join(offsets if groups else F.broadcast(offsets), [_PART, *groups], "inner")
     return joined.select(
         *df.columns,
         *[(F.col(f"_off_{w}") + F.coalesce(F.sum(w).over(within), F.lit(0))).alias(f"{w}_before") for w in weights],
@@ -74,11 +75,9 @@ def quantile_columns(counts: DataFrame, value: str, weight: str, quantiles: dict
     groups = list(groups or [])
     ranked = running_sums_before(counts, value, [weight], groups)
     if groups:
-        # One row per group: bounded by the number of groups.
-        sizes = counts.groupBy(*groups).agg(F.sum(weight).alias("_n"))
-        ranked = ranked.join(F.broadcast(sizes), groups, "inner")
+        ranked = ranked.join(ranked.groupBy(*groups).agg(F.sum(weight).alias("_n")), groups, "inner")
     else:
-        ranked = ranked.withColumn("_n", counts.agg(F.sum(weight)).scalar())
+        ranked = ranked.withColumn("_n", ranked.agg(F.sum(weight)).scalar())
     aggs = []
     for name, q in quantiles.items():
         h = F.lit(q) * (F.col("_n") - 1)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from roomlens.operators.ranking import grouped_median
 
+#: Rows of a table of categories that every executor can hold, about 10 MB.
+LOOKUP_ROWS = 100_000
+
 
 def select_columns(df: DataFrame, columns: list[str] | None = None, contains: str | None = None,
                    rename: dict[str, str] | None = None) -> DataFrame:
@@ -48,6 +51,16 @@ def seeded_sample(df: DataFrame, n: int = 2000, seed: int = 42, id_column: str =
     return df.orderBy(*order).limit(n)
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int = LOOKUP_ROWS) -> DataFrame:
+    """Mark a table of categories for broadcast if it has at most ``max_rows`` rows.
+
+    The rows that it is joined to then stay where they are, however many share
+    a category. A larger table is left to the planner. ``lookup`` is counted, so
+    it should be cheap to read, such as a materialised or published table.
+    """
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+
+
 def top_k(df: DataFrame, measure: str, key: str, k: int) -> DataFrame:
     """The k rows with the largest measure, nulls last, ties by key."""
     return df.orderBy(F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_last()).limit(k)

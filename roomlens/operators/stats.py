@@ -51,7 +51,7 @@ def mann_whitney(df: DataFrame, value: str, cohort: Column, alternative: str = "
     counts = values.groupBy("v").agg(
         F.count_if(F.col("_cohort") == 1).alias("c1"), F.count_if(F.col("_cohort") == 2).alias("c2"))
     ranked = running_sums_before(counts, "v", ["c1", "c2"])
-    totals = counts.agg(F.sum("c1").alias("n1"), F.sum("c2").alias("n2"))
+    totals = ranked.agg(F.sum("c1").alias("n1"), F.sum("c2").alias("n2"))
     n1 = F.coalesce(totals.select("n1").scalar(), F.lit(0))
     n2 = F.coalesce(totals.select("n2").scalar(), F.lit(0))
     t = (F.col("c1") + F.col("c2")).cast("double")

@@ -102,8 +102,8 @@ def _null_safe_on(left: DataFrame, keys, prefix: str) -> Column:
 
 def lookup_dimension_keys(enriched: DataFrame, dim_nbhd: DataFrame, dim_rt: DataFrame) -> DataFrame:
     """Swap natural keys for surrogate keys; null matches null, so every row
-    gets a key. Both dimensions are one row per category value and adaptive
-    execution broadcasts them after measuring them."""
+    gets a key. Dimensions that went through ``broadcast_if_small`` leave
+    listings where they are."""
     n = dim_nbhd.select(F.col("neighbourhood_id"), F.col(NEIGHBOURHOOD_KEY).alias(f"_n_{NEIGHBOURHOOD_KEY}"))
     r = dim_rt.select(F.col("room_type_id"), *[F.col(k).alias(f"_r_{k}") for k in ROOM_TYPE_KEY])
     with_n = enriched.join(n, _null_safe_on(enriched, [NEIGHBOURHOOD_KEY], "_n_"), "left")

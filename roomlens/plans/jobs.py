@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from roomlens.operators.cleaning import clean_listings, quality_count_metrics
 from roomlens.operators.enrichment import enrich_listings
 from roomlens.operators.profiling import quality_report
+from roomlens.operators.selection import broadcast_if_small
 from roomlens.operators.warehouse import dim_host, dim_neighbourhood, dim_room_type, fact_listing
+from roomlens.session import materialise
 from roomlens.sources.market import MarketRegistry, load_market_tables
 from roomlens.sources.readers import read_reviews_or_empty
 from roomlens.sources.sinks import (
@@ -93,9 +95,10 @@ def enrich_listings_job(spark: SparkSession, cleaned: DataFrame, reviews: DataFr
 
 
 def build_star_schema(enriched: DataFrame) -> dict[str, DataFrame]:
-    """The three dimensions and the fact, as lazy frames over enriched listings."""
-    d_nbhd = dim_neighbourhood(enriched)
-    d_rt = dim_room_type(enriched)
+    """The three dimensions and the fact over enriched listings. The two
+    dimensions of categories are computed at once, as the fact needs them too."""
+    d_nbhd = broadcast_if_small(materialise(dim_neighbourhood(enriched)))
+    d_rt = broadcast_if_small(materialise(dim_room_type(enriched)))
     return {
         "dim_host": dim_host(enriched),
         "dim_neighbourhood": d_nbhd,
@@ -123,8 +126,8 @@ def publish_star_schema(spark: SparkSession, enriched: DataFrame, catalog_root:
     with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
         futures = {name: pool.submit(publish_table, df, catalog_root, name) for name, df in dimensions.items()}
         counts = {name: f.result() for name, f in futures.items()}
-    published_nbhd = read_table(spark, catalog_root, "dim_neighbourhood")
-    published_rt = read_table(spark, catalog_root, "dim_room_type")
+    published_nbhd = broadcast_if_small(read_table(spark, catalog_root, "dim_neighbourhood"))
+    published_rt = broadcast_if_small(read_table(spark, catalog_root, "dim_room_type"))
     counts["fact_listing"] = publish_table(fact_listing(enriched, published_nbhd, published_rt), catalog_root,
                                            "fact_listing")
     rows = audit_rows(spark, run_timestamp, counts)

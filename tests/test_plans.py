@@ -31,3 +31,25 @@ def test_results_survive_repartition(spark, sf0001):
     b = cleaning.clean_listings(detailed.repartition(5)).select("id", "validation_flags", "is_id_duplicate",
                                                                 "is_fuzzy_duplicate")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+@pytest.mark.parametrize("name", ["fact_listing", "encoded", "enriched"])
+def test_small_lookups_do_not_move_listings(spark, sf0001, name):
+    """Also where every table is above the planner's own broadcast limit."""
+    from roomlens.operators import enrichment, modelling
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        detailed = queries.table(spark, sf0001, "listings_detailed")
+        if name == "fact_listing":
+            df = queries.fact_listing(spark, sf0001)
+        elif name == "enriched":
+            stats = enrichment.neighbourhood_aggregates(queries.cleaned_listings(spark, sf0001))
+            df = enrichment.join_neighbourhood_stats(detailed, stats)
+        else:
+            df = modelling.encode_category(detailed, modelling.category_codes(detailed))
+        plan = _plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
