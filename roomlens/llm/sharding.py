@@ -40,8 +40,9 @@ def write_shuffled_shards(
 ) -> DataFrame:
     """Write the rows of ``df`` in random order to ``path``, one folder per shard, and read them back.
 
-    ``key`` identifies a row; with ``seed`` it alone decides the row's bucket,
-    so a repeated run gives the same order on any cluster. ``size`` is a row's
+    ``key`` identifies a row; with ``seed`` it alone decides the row's bucket.
+    The order within buckets also depends on the number of shuffle partitions,
+    so a repeated run with the same settings gives the same order. ``size`` is a row's
     size in bytes. Adds ``shard`` (0 to ``shards`` - 1; row counts differ by
     one at most) and ``slot``, the row's place in its shard, without gaps;
     input columns of these names are replaced. Rows equal in every column are
