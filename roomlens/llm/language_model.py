@@ -4,16 +4,17 @@ The output softmax is factored: first the word's class given the state, then the
 within its class. Frequent words have classes of 64 whose members are also predicted from
 the state. All other words are classed by their ending and weighted within the class by
 their counts in the whole training text, so that every word has a chance.
-The network is trained in numpy by truncated backpropagation on a bounded sample; counts
-cover all training texts. The state is carried from window to window through a text.
+Counts and network learn from all training texts. In each round, every task trains a copy
+of the network on its own texts by truncated backpropagation in numpy, and the copies'
+weights are averaged. The state is carried from window to window through a text.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
-from itertools import repeat
+from itertools import islice, repeat
 from zlib import crc32
 
 import numpy as np
@@ -35,6 +36,17 @@ WINDOW = 24
 COMMON_WORDS = 200_000
 #: Distinct words that a task counts before it hands them on.
 HELD_COUNTS = 300_000
+#: Weights are averaged so many times while all training texts are read once.
+ROUNDS = 4
+#: Training texts with fewer tokens in all are read more than once, up to ``MOST_PASSES`` times.
+LEAST_TOKENS = 2_000_000
+MOST_PASSES = 4
+#: A task has about so many tokens at least, so that tiny partitions do not each train a copy.
+TASK_TOKENS = 1_000_000
+#: Texts that a task lines up by length at a time.
+HELD_TEXTS = 4096
+#: Pieces in which weights are sent to be averaged.
+BLOCKS = 32
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -139,49 +151,60 @@ def log_chances(network: Network, texts: list[np.ndarray], width: int = 512) ->
     return total
 
 
-def train(network: Network, texts: list[np.ndarray], epochs: int = 2, width: int = 48, rate: float = 0.004) -> None:
-    """Adam steps on windows of a few tokens; slopes stop at a window's start, the state goes on."""
+def train(network: Network, groups: Iterable[list[np.ndarray]], width: int = 256, rate: float = 0.004) -> int:
+    """Adam steps on windows of a few tokens; slopes stop at a window's start, the state goes on. How many tokens were learned from."""
     names = [f.name for f in fields(Network)]
     zeros = lambda: Network(*(np.zeros_like(getattr(network, n)) for n in names))
-    mean, spread, k = zeros(), zeros(), 0
-    batches = list(_lockstep(texts, width))
+    mean, spread, k, learned = zeros(), zeros(), 0, 0
     random = np.random.default_rng(9)
-    for _ in range(epochs):
+    for texts in groups:
+        batches = list(_lockstep(texts, width))
         for b in random.permutation(len(batches)):
             own, symbols, left = batches[b]
             state = np.zeros((len(own), STATE), np.float32)
             for start in range(0, len(symbols), WINDOW):
-                steps = range(start, min(start + WINDOW, len(symbols)))
+                now = [symbols[t, :left[t]] for t in range(start, min(start + WINDOW, len(symbols)))]
                 states, traces = [], []
-                for t in steps:
-                    state = state[:left[t]]
+                for seen in now:
+                    state = state[:len(seen)]
                     states.append(state)
-                    state, trace = network.step(state, symbols[t, :left[t]])
+                    state, trace = network.step(state, seen)
                     traces.append(trace)
                 slopes = zeros()
-                _, back = network.output(np.concatenate(states), np.concatenate([symbols[t, :left[t]] for t in steps]), slopes)
-                _backwards(network, slopes, np.split(back, np.cumsum([len(s) for s in states])[:-1]), traces, [symbols[t, :left[t]] for t in steps])
+                _, back = network.output(np.concatenate(states), np.concatenate(now), slopes)
+                _backwards(network, slopes, np.split(back, np.cumsum([len(s) for s in states])[:-1]), traces, now)
                 k += 1
-                scale = 1 / sum(map(len, states))
+                tokens_seen = sum(map(len, now))
+                learned += tokens_seen
                 for n in names:
-                    slope, m, v = getattr(slopes, n) * np.float32(scale), getattr(mean, n), getattr(spread, n)
+                    slope, m, v = getattr(slopes, n), getattr(mean, n), getattr(spread, n)
+                    slope *= np.float32(1 / tokens_seen)
                     m += np.float32(0.1) * (slope - m)
-                    v += np.float32(0.01) * (slope * slope - v)
-                    getattr(network, n)[...] -= np.float32(rate / (1 - 0.9 ** k)) * m / (np.sqrt(v / np.float32(1 - 0.99 ** k)) + np.float32(1e-6))
+                    slope *= slope
+                    v += np.float32(0.01) * (slope - v)
+                    getattr(network, n)[...] -= np.float32(rate / (1 - 0.9 ** k)) * m / (np.sqrt(v * np.float32(1 / (1 - 0.99 ** k))) + np.float32(1e-6))
+    return learned
 
 
 def _backwards(network: Network, slopes: Network, back: list[np.ndarray], traces: list[tuple], symbols: list[np.ndarray]) -> None:
     later = np.zeros((0, STATE), np.float32)
-    for slope, (state, keep, reset, fresh, carried), now in zip(back[::-1], traces[::-1], symbols[::-1]):
+    by_inputs, by_states = [], []
+    for slope, (state, keep, reset, fresh, carried) in zip(back[::-1], traces[::-1]):
         after = np.zeros_like(state)
         after[:len(later)] = later
         by_fresh = after * (1 - keep) * (1 - fresh ** 2)
         by_keep = after * (state - fresh) * keep * (1 - keep)
         by_reset = by_fresh * carried * reset * (1 - reset)
         by_carried = np.hstack((by_keep, by_reset, by_fresh * reset))
-        np.add.at(slopes.inputs, now, np.hstack((by_keep, by_reset, by_fresh)))
-        slopes.recurrent += state.T @ by_carried
+        by_inputs.append(np.hstack((by_keep, by_reset, by_fresh)))
+        by_states.append(by_carried)
         later = slope + after * keep + by_carried @ network.recurrent.T
+    slopes.recurrent += np.concatenate([t[0] for t in traces[::-1]]).T @ np.concatenate(by_states)
+    now = np.concatenate(symbols[::-1])
+    order = np.argsort(now, kind="stable")
+    now = now[order]
+    starts = np.flatnonzero(np.diff(now, prepend=-1))
+    slopes.inputs[now[starts]] += np.add.reduceat(np.concatenate(by_inputs)[order], starts, axis=0)
 
 
 def word_counts(df: DataFrame, text: str) -> DataFrame:
@@ -203,12 +226,64 @@ def word_counts(df: DataFrame, text: str) -> DataFrame:
     return each.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def score_texts(df: DataFrame, id_column: str, train_on: Column, text: str = "text", sample_rows: int = 1000) -> DataFrame:
+def symbols_of(words: list[bytes], places: dict[bytes, int]) -> np.ndarray:
+    found = np.fromiter(map(places.get, words, repeat(-1)), np.int32, len(words))
+    for i in np.flatnonzero(found < 0):
+        found[i] = LISTED + ending(words[i])
+    return found
+
+
+def train_on_all(network: Network, training: DataFrame, places: dict[bytes, int], n_tokens: int) -> tuple[Network, int]:
+    """The network after learning from the ``text`` of every row of ``training``, which holds ``n_tokens``,
+    and how many tokens it learned from in all passes.
+
+    The rows are dealt over the rounds by a hash, so that each is learned from once a pass. Copies
+    count by the tokens that they learned from, and no task holds more than one network's weights.
+    """
+    if not n_tokens:
+        return network, 0
+    spark = training.sparkSession
+    shapes = [v.shape for v in vars(network).values()]
+    cuts = np.cumsum([v.size for v in vars(network).values()])[:-1]
+    flat = lambda n: np.concatenate([v.ravel() for v in vars(n).values()])
+    total = 0
+    passes = min(MOST_PASSES, -(-LEAST_TOKENS // n_tokens))
+    for k in range(passes * ROUNDS):
+        before = spark.sparkContext.broadcast((network, places))
+
+        def learned(batches: Iterator[pd.DataFrame], before=before) -> Iterator[pd.DataFrame]:
+            start, places = before.value
+            own = Network(*(v.copy() for v in vars(start).values()))
+            texts = (symbols_of(tokens(value), places) for batch in batches for value in batch["text"])
+            if n := train(own, iter(lambda: list(islice(texts, HELD_TEXTS)), [])):
+                yield pd.DataFrame({"block": range(BLOCKS), "n": n, "weights": [(w * float(n)).tobytes() for w in np.array_split(flat(own).astype(float), BLOCKS)]})
+
+        def added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums: dict[int, list] = {}
+            for batch in batches:
+                for block, n, weights in batch.itertuples(index=False):
+                    held = sums.setdefault(block, [0, 0.0])
+                    held[0] += n
+                    held[1] = held[1] + np.frombuffer(weights)
+            yield pd.DataFrame([(b, n, w.tobytes()) for b, (n, w) in sums.items()], columns=["block", "n", "weights"])
+
+        schema = "block int, n bigint, weights binary"
+        dealt = training.where(F.pmod(F.xxhash64(F.lit(11), "id", "text"), F.lit(ROUNDS)) == k % ROUNDS).select("text")
+        copies = dealt.coalesce(-(-n_tokens // TASK_TOKENS)).mapInPandas(learned, schema)
+        sums = sorted(copies.repartition("block").mapInPandas(added, schema).collect())
+        before.unpersist()
+        if sums:
+            total += sums[0].n
+            mean = np.concatenate([np.frombuffer(r.weights) / r.n for r in sums]).astype(np.float32)
+            network = Network(*(v.reshape(shape) for v, shape in zip(np.split(mean, cuts), shapes)))
+    return network, total
+
+
+def score_texts(df: DataFrame, id_column: str, train_on: Column, text: str = "text") -> DataFrame:
     """``(id, train, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``df``.
 
-    Rows for which ``train_on`` is true are learned from: all for the counts and about
-    ``sample_rows``, chosen by a hash of the id, for the network. ``score`` is the log10 chance of the
-    whole text. ``base_score`` is the same under word frequencies alone, with half a count added for each
+    All rows for which ``train_on`` is true are learned from, for the counts and by the network.
+    ``score`` is the log10 chance of the whole text. ``base_score`` is the same under word frequencies alone, with half a count added for each
     word and one unseen word. ``n_known`` counts the tokens found in training texts. Null texts are
     empty and have one token, their end. Repeated rows and ids are scored each for itself.
     """
@@ -218,8 +293,8 @@ def score_texts(df: DataFrame, id_column: str, train_on: Column, text: str = "te
     rows = df.select(F.col(id_column).alias("id"), F.coalesce(train_on, F.lit(False)).alias("train"), F.col(text).alias("text"))
     training = rows.where("train")
     counts = materialise(word_counts(training, "text"))
-    n_total, n_distinct, n_texts = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.when(F.length("word") == 0, F.col("n"))), F.lit(0))).first()
+    n_total, n_distinct = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     common = [(bytes(r.word), r.n) for r in counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word", "n").collect()]
     listed = dict.fromkeys([END, *(w for w, _ in common[:LISTED - 1])])
     places = {w: k for k, w in enumerate(listed)}
@@ -235,17 +310,7 @@ def score_texts(df: DataFrame, id_column: str, train_on: Column, text: str = "te
     word_mass = mass.reshape(LISTED_CLASSES, CLASS_WORDS)
     network = Network.start(np.concatenate((word_mass.sum(axis=1), rest)), word_mass)
 
-    def symbols_of(words: list[bytes]) -> np.ndarray:
-        found = np.fromiter(map(places.get, words, repeat(-1)), np.int32, len(words))
-        for i in np.flatnonzero(found < 0):
-            found[i] = LISTED + ending(words[i])
-        return found
-
-    steps = 1 << 30
-    share = int(min(1.0, sample_rows / max(1, n_texts)) * steps)
-    sample = training.where(F.pmod(F.xxhash64(F.lit(11), "id"), F.lit(steps)) < share).select("text")
-    texts = [symbols_of(tokens(r.text)) for r in sample.toLocalIterator()]
-    train(network, texts)
+    network, _ = train_on_all(network, training, places, n_total)
     # Sizes are set by the constants above, whatever the corpus.
     shared = spark.sparkContext.broadcast((network, common, places, np.log10(rest)))
 

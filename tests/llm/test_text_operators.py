@@ -181,7 +181,7 @@ def test_likelihoods_follow_counts_and_beat_frequencies(spark, monkeypatch):
     rng = random.Random(1)
     texts = [(i, " ".join(rng.choice((["a", "b"], ["c", "d"])[i % 2]) for _ in range(30)) + f" rare{i % 60}") for i in range(200)] + [(500, None), (501, "new A")]
     df = docs_of(spark, texts)
-    rows = language_model.score_texts(df, "doc_id", F.col("doc_id") < 150, sample_rows=150).collect()
+    rows = language_model.score_texts(df, "doc_id", F.col("doc_id") < 150).collect()
     counts = Counter(w for i, t in texts if i < 150 for w in language_model.tokens(t))
     total, kinds = sum(counts.values()), len(counts)
     for r in rows:
@@ -191,3 +191,17 @@ def test_likelihoods_follow_counts_and_beat_frequencies(spark, monkeypatch):
     held_out = [r for r in rows if not r.train]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
     assert language_model.score_texts(df.limit(0), "doc_id", F.lit(True)).count() == 0
+
+
+def test_the_network_learns_from_every_training_text(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "LEAST_TOKENS", 1)
+    texts = ["a " * (i % 7) for i in range(3000)] + ["b b"] * 5
+    rows = spark.createDataFrame([(None if "b" in t else i, t) for i, t in enumerate(texts)], "id long, text string").repartition(3)
+    places = {language_model.END: 0, b"a": 1, b"b": 2}
+    mass = np.ones((language_model.LISTED_CLASSES, language_model.CLASS_WORDS))
+    start = language_model.Network.start(np.ones(language_model.LISTED_CLASSES + language_model.ENDINGS), mass)
+    n_tokens = sum(len(language_model.tokens(t)) for t in texts)
+    network, learned = language_model.train_on_all(start, rows, places, n_tokens)
+    assert learned == n_tokens
+    after, before = (language_model.log_chances(n, [np.array([1, 1, 1, 0])])[0] for n in (network, start))
+    assert after > before
