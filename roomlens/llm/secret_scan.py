@@ -42,8 +42,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+#: Between a key's lines, also where they are quoted or written as strings in code.
+_BREAK = r"""(?:[ \t\r\n>"',+]|\\[nrt])"""
+#: From the first line to the last. If that is missing, or other dashes come before it, then
+#: over the header fields and base64 that follow. Possessive, so that long keys need no deep stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{_BREAK}*+(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*+)*+"
+    rf"(?:(?:{_BREAK}*+[A-Za-z0-9+/=]{{16,}}+)++(?:{_BREAK}++[A-Za-z0-9+/=]{{1,15}}+(?![^\r\n\\\"']))?+)*+)"
+)
 EXTRA_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("cloud_key", r"AIza[0-9A-Za-z_-]{35}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )

@@ -43,6 +43,30 @@ def test_secrets_are_found_where_brute_force_finds_them(spark):
     assert secret_scan.find_secrets(docs_of(spark, texts).limit(0), "doc_id").count() == 0
 
 
+def test_no_part_of_a_private_key_survives(spark):
+    # Keys made up for the test.
+    body = "\n".join(["MIIEx0+/" * 8] * 20 + ["Zz9="])
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    public = f"-----BEGIN PUBLIC KEY-----\n{'Ab+/' * 9}\n-----END PUBLIC KEY-----"
+    cases = [
+        (f"a {begin}\n{body}\n{end} b", "a [REDACTED] b"),
+        (f"a {begin}\n{fields}{body}\n{end} b", "a [REDACTED] b"),
+        (f"a {begin}\n{fields}{body}\nand so on", "a [REDACTED]\nand so on"),
+        (f"a {begin}\n{body}", "a [REDACTED]"),
+        (f'"{begin}\n{body}\n{end}"'.replace("\n", "\\n"), '"[REDACTED]"'),
+        (f'"{begin}\n{body}"'.replace("\n", "\\n"), '"[REDACTED]"'),
+        (f"{begin} is how keys begin. {begin}\n{body}\n{end}", "[REDACTED] is how keys begin. [REDACTED]"),
+        (f"{begin}\n" + f"{body}\n" * 2000 + "- " * 50_000 + ".", None),
+        (f"{begin}\n" + f"{body}\n" * 2000 + "- " * 50_000 + end, "[REDACTED]"),
+        (public, public),
+    ]
+    found = secret_scan.find_secrets(docs_of(spark, [(i, t) for i, (t, _) in enumerate(cases)]), "doc_id")
+    got = dict(found.select("doc_id", secret_scan.redacted(F.col("text"), F.col("spans"))).collect())
+    assert [got[i] for i, (_, clean) in enumerate(cases) if clean] == [clean for _, clean in cases if clean]
+    assert not any("MIIEx0" in text for text in got.values())
+
+
 def test_shards_hold_every_row_once_in_even_numbers(spark, scratch):
     texts = [(i, "x" * (i % 50)) for i in range(1000)] + [(5, "xxxxx"), (None, None)]
     df = docs_of(spark, texts)
