@@ -16,7 +16,10 @@ try:
 except ImportError:
     Py4JJavaError = RuntimeError
 
-UNREADABLE_ERRORS = (PySparkException, Py4JJavaError, FileNotFoundError)
+#: Spark's names for files that are missing or damaged.
+UNREADABLE_FILE = ("[PATH_NOT_FOUND]", "[UNABLE_TO_INFER_SCHEMA]", "[FAILED_READ_FILE.")
+#: Causes for which a sound file cannot be read either.
+NOT_THE_FILE = ("OutOfMemoryError", "ConnectException", "SocketTimeoutException", "UnknownHostException", "No space left on device")
 
 
 def _format_of(uri: str, fmt: str | None) -> str:
@@ -100,16 +103,24 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def is_unreadable_file(error: Exception) -> bool:
+    """Whether a job failed because a file that it reads is missing or damaged."""
+    said = str(error)
+    return any(name in said for name in UNREADABLE_FILE) and not any(name in said for name in NOT_THE_FILE)
+
+
 def read_reviews_or_empty(spark: SparkSession, uri: str, fmt: str | None = None) -> DataFrame:
     """Reviews bound to their five loaded columns, or an empty typed table
-    when the file is missing or unreadable.
+    when the file is missing or damaged. All other failures are raised.
 
     A file can be damaged anywhere, so the loaded columns are read through
     once and kept in the shared checkpoint folder, which later steps read.
     """
     try:
         return materialise(read_declared(spark, uri, REVIEWS, fmt))
-    except UNREADABLE_ERRORS:
+    except (PySparkException, Py4JJavaError) as error:
+        if not is_unreadable_file(error):
+            raise
         return empty_frame(spark, REVIEWS)
 
 

@@ -3,8 +3,13 @@
 import datetime as dt
 import os
 
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 from roomlens.operators import activity, modelling
 from roomlens.plans import jobs, queries
+from roomlens.sources import readers
 from roomlens.sources.readers import read_reviews_or_empty
 
 
@@ -46,6 +51,21 @@ def test_damaged_reviews_count_as_an_empty_table(spark, sf001, scratch):
         assert read_reviews_or_empty(spark, path).count() == 0
 
 
+def test_reviews_are_not_emptied_when_their_checkpoint_cannot_be_written(spark, scratch, monkeypatch):
+    spark.range(9).selectExpr("id AS listing_id", "id").write.parquet(f"{scratch}/reviews.parquet")
+    with open(f"{scratch}/file", "w"):
+        pass
+
+    def into_a_file(df):
+        df.write.parquet(f"{scratch}/file/checkpoint")
+        return df
+
+    assert read_reviews_or_empty(spark, f"{scratch}/missing.parquet").count() == 0
+    monkeypatch.setattr(readers, "materialise", into_a_file)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_reviews_or_empty(spark, f"{scratch}/reviews.parquet")
+
+
 def test_cleaning_writes_its_counts_beside_the_table(spark, sf001, scratch):
     cleaned, counts = jobs.clean_listings_job(spark, queries.table(spark, sf001, "listings_detailed"), f"{scratch}/cleaned")
     assert spark.read.parquet(f"{scratch}/cleaned_counts").first().asDict() == counts
