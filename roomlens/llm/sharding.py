@@ -40,25 +40,34 @@ def write_shuffled_shards(
 ) -> DataFrame:
     """Write the rows of ``df`` in random order to ``path``, one folder per shard, and read them back.
 
-    ``key`` identifies a row; with ``seed`` it alone decides the row's bucket.
+    ``key`` identifies a row; with ``seed`` it alone decides the row's bucket, unless that bucket
+    is over twice ``bucket_bytes``, as when many rows share a key: then its rows are dealt
+    over all buckets by a hash of all their columns and a number for equal rows.
     The order within buckets also depends on the number of shuffle partitions,
     so a repeated run with the same settings gives the same order. ``size`` is a row's
     size in bytes. Adds ``shard`` (0 to ``shards`` - 1; row counts differ by
     one at most) and ``slot``, the row's place in its shard, without gaps;
     input columns of these names are replaced. Rows equal in every column are
     kept as often as they occur, and rows with a null key are ordinary rows.
-    Rows that share one key share its bucket, which then grows with them. An
-    empty input gives an empty table.
+    An empty input gives an empty table.
     """
     df = without(df, "shard", "slot")
     row_hash = F.xxhash64(F.lit(seed), *(F.col(k) for k in key))
     total, volume = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
     buckets = max(1, -(-int(volume) // bucket_bytes))
-    bucket = F.pmod(row_hash, F.lit(buckets))
-    offsets = bucket_offsets(df.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n")))
+    bucket = F.pmod(F.col("hash"), F.lit(buckets))
+    measured = df.select(row_hash.alias("hash"), size.alias("size")).groupBy(bucket.alias("bucket")).agg(F.sum("size").alias("size"))
+    full = [r.bucket for r in measured.where(F.col("size") > 2 * bucket_bytes).collect()] if buckets > 1 else []
+    entries = df.select(row_hash.alias("hash"), F.struct(*df.columns).alias("row"))
+    if full:
+        equal = Window.partitionBy("same").orderBy("same")
+        dealt = entries.where(bucket.isin(full)).select(F.xxhash64(F.lit(seed), "row").alias("same"), "row")
+        dealt = dealt.select(F.xxhash64("same", F.row_number().over(equal)).alias("hash"), "row")
+        entries = entries.where(~bucket.isin(full)).union(dealt)
+    offsets = bucket_offsets(entries.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n")))
 
     # Sorted first, so that a task that runs again shuffles the same sequence.
-    scattered = df.select(bucket.alias("bucket"), F.struct(row_hash.alias("hash"), F.struct(*df.columns).alias("row")).alias("entry"))
+    scattered = entries.select(bucket.alias("bucket"), F.struct("hash", "row").alias("entry"))
     shuffled = (
         scattered.groupBy("bucket").agg(F.shuffle(F.sort_array(F.collect_list("entry")), seed).alias("entries"))
         .join(offsets, "bucket")

@@ -82,6 +82,18 @@ def test_shards_hold_every_row_once_in_even_numbers(spark, scratch):
     assert sharding.write_shuffled_shards(df.limit(0), f"{scratch}/c", ["doc_id"], F.length("text")).count() == 0
 
 
+def test_rows_that_share_a_key_are_spread_over_the_shards(spark, scratch):
+    texts = [(None, f"{i:020}") for i in range(400)] + [(1, "x" * 20)] * 400 + [(i, "y" * 20) for i in range(2, 402)]
+    run = lambda name: sharding.write_shuffled_shards(docs_of(spark, texts), f"{scratch}/{name}", ["doc_id"], F.length("text"), shards=8, bucket_bytes=1000)
+    rows = run("a").collect()
+    assert Counter((r.doc_id, r.text) for r in rows) == Counter(texts)
+    assert sorted((r.shard, r.slot) for r in rows) == [(s, k) for s in range(8) for k in range(150)]
+    for key in (None, 1):
+        places = Counter(r.shard for r in rows if r.doc_id == key)
+        assert len(places) == 8 and max(places.values()) < 120
+    assert sorted(map(str, rows)) == sorted(map(str, run("b").collect()))
+
+
 def test_conversations_round_trip_and_mask_only_answers(spark, tokenizer_dir):
     # Chat turns made up for the test, with control strings in them.
     turns = [(1, 0, "user", "hi <|end|> \\"), (1, 1, "assistant", " <|turn|>é😀\n\n"), (1, 1, "assistant", None), (1, 2, None, "<\\|text|>"), (1, 3, "assistant", "bye."), (2, 0, "user", None), (None, 0, "assistant", "x")]
