@@ -175,6 +175,7 @@ def train(network: Network, groups: Iterable[list[np.ndarray]], width: int = 256
                 _backwards(network, slopes, np.split(back, np.cumsum([len(s) for s in states])[:-1]), traces, now)
                 k += 1
                 tokens_seen = sum(map(len, now))
+                pace = rate * tokens_seen / (len(own) * WINDOW)  # few texts are left near the end of the longest
                 learned += tokens_seen
                 for n in names:
                     slope, m, v = getattr(slopes, n), getattr(mean, n), getattr(spread, n)
@@ -182,7 +183,7 @@ def train(network: Network, groups: Iterable[list[np.ndarray]], width: int = 256
                     m += np.float32(0.1) * (slope - m)
                     slope *= slope
                     v += np.float32(0.01) * (slope - v)
-                    getattr(network, n)[...] -= np.float32(rate / (1 - 0.9 ** k)) * m / (np.sqrt(v * np.float32(1 / (1 - 0.99 ** k))) + np.float32(1e-6))
+                    getattr(network, n)[...] -= np.float32(pace / (1 - 0.9 ** k)) * m / (np.sqrt(v * np.float32(1 / (1 - 0.99 ** k))) + np.float32(1e-6))
     return learned
 
 
