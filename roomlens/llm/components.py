@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomlens.session import materialise
 
 
+def local_stars(values: np.ndarray, pairs: list[np.ndarray]) -> np.ndarray:
+    """Linked values as ``(smallest value of the group, value)``: one row for each value, not for each link."""
+    a, b = np.concatenate(pairs, axis=1) if pairs else np.empty((2, 0), np.int64)
+    apart = values[a] != values[b]
+    a, b = a[apart], b[apart]
+    ranks = np.argsort(np.argsort(values, kind="stable"), kind="stable")
+    root = ranks.copy()
+    by_rank = np.argsort(ranks)
+    while len(a):
+        before = root.copy()
+        np.minimum.at(root, a, root[b])
+        np.minimum.at(root, b, root[a])
+        root = np.minimum(root, root[by_rank[root]])
+        if (before == root).all():
+            break
+    moved = root != ranks
+    return np.stack((values[by_rank[root[moved]]], values[moved]))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``links(a, b)``; root is the component's smallest node.
 

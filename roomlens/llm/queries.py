@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomlens.llm import decontamination, language_model, quality, secret_scan, segmentation, sharding, simhash, toxicity
+from roomlens.llm import (
+    decontamination, embedding_links, language_model, quality, secret_scan, segmentation, sharding, simhash, toxicity, whitening,
+)
 from roomlens.llm.expressions import text_or_empty
 from roomlens.session import new_run_dir
 
@@ -107,3 +109,24 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     return sampled.select(
         F.col("key").alias("doc_id"), "sample", "piece_ids", F.size("piece_ids").alias("n_pieces"), "log_chance", "log_inclusion",
         F.crc32("decoded").alias("decoded_crc32"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings: links of cosine 0.9 or more, and the smallest id of each group, which is kept."""
+    linked = embedding_links.link_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", cosine=0.9)
+    return linked.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.equal_null("id", "component_id").alias("kept"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the first eight principal components, scaled to variance one: a row per embedding and component.
+
+    Components without variance are left out. ``deviation`` is null where it exceeds a long.
+    """
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    model = whitening.fit_whitening(vectors, components=8)
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    rows = whitening.whiten(vectors, model, "vec_id")
+    return rows.select("id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"),
+        F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened", F.get(shares, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).cast("double").alias("identity_error"))

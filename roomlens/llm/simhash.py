@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomlens.llm.components import connected_components
+from roomlens.llm.components import connected_components, local_stars
 from roomlens.llm.expressions import fresh_name
 from roomlens.session import materialise, ship_package
 
@@ -65,25 +65,6 @@ def _links_within(values: np.ndarray, others: np.ndarray | None, radius: int) ->
     return pairs
 
 
-def _stars(values: np.ndarray, pairs: list[np.ndarray]) -> np.ndarray:
-    """Linked values as ``(smallest value of the group, value)``: one row for each value, not for each link."""
-    a, b = np.concatenate(pairs, axis=1) if pairs else np.empty((2, 0), np.int64)
-    apart = values[a] != values[b]
-    a, b = a[apart], b[apart]
-    ranks = np.argsort(np.argsort(values, kind="stable"), kind="stable")
-    root = ranks.copy()
-    by_rank = np.argsort(ranks)
-    while len(a):
-        before = root.copy()
-        np.minimum.at(root, a, root[b])
-        np.minimum.at(root, b, root[a])
-        root = np.minimum(root, root[by_rank[root]])
-        if (before == root).all():
-            break
-    moved = root != ranks
-    return np.stack((values[by_rank[root[moved]]], values[moved]))
-
-
 def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     """``(a, b)``: links that connect exactly the fingerprints linked by chains of at most ``radius`` bits.
 
@@ -123,7 +104,7 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
         for batch in batches:
             for members in batch.members:
                 values = np.frombuffer(members, np.int64).view(np.uint64)
-                a, b = _stars(values, _links_within(values, None, radius)).view(np.int64)
+                a, b = local_stars(values, _links_within(values, None, radius)).view(np.int64)
                 yield pd.DataFrame({"a": a, "b": b})
 
     def between(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,7 +112,7 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
             for one, two in zip(batch.members, batch.others):
                 values, others = (np.frombuffer(x, np.int64).view(np.uint64) for x in (one, two))
                 pairs = [np.stack((i, j + len(values))) for i, j in _links_within(values, others, radius)]
-                a, b = _stars(np.concatenate((values, others)), pairs).view(np.int64)
+                a, b = local_stars(np.concatenate((values, others)), pairs).view(np.int64)
                 yield pd.DataFrame({"a": a, "b": b})
 
     later = cut.select(
