@@ -8,6 +8,7 @@ in exactly one place each.
 
 from roomlens.functions.numeric import (
     cap_upper,
+    great_circle_km,
     round_half_away,
     round_half_even,
     safe_divide,
@@ -32,6 +33,7 @@ __all__ = [
     "MISSING_TOKENS",
     "cap_upper",
     "erfc",
+    "great_circle_km",
     "null_if_missing_token",
     "parse_bathrooms_text",
     "parse_decimal_text",

@@ -36,3 +36,14 @@ def cap_upper(c: Column | str, upper: float) -> Column:
 def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:
     """Quotient that is null when the denominator is zero or null."""
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(latitude: Column, longitude: Column, to_latitude: Column, to_longitude: Column) -> Column:
+    """Distance of two points given in degrees, on a sphere, by the haversine formula."""
+    lat, to_lat = F.radians(latitude), F.radians(to_latitude)
+    up, across = F.sin((to_lat - lat) / 2), F.sin(F.radians(to_longitude - longitude) / 2)
+    half_chord = F.sqrt(up * up + F.cos(lat) * F.cos(to_lat) * across * across)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), half_chord))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomlens.functions import parse_iso_date, strip_outer_whitespace
@@ -10,6 +10,16 @@ from roomlens.operators.market import host_tier
 from roomlens.operators.ranking import grouped_percentile
 
 
+def calendar_nights(calendar: DataFrame, *figures: Column) -> DataFrame:
+    """One row per listing and ``night``, ``free`` only if every entry says ``t``, with further aggregate ``figures``.
+
+    Entries without a valid date are left out.
+    """
+    free = F.coalesce(F.col("available") == "t", F.lit(False))
+    entries = calendar.withColumn("night", parse_iso_date("date")).where(F.col("night").isNotNull())
+    return entries.groupBy("listing_id", "night").agg(F.bool_and(free).alias("free"), *figures)
+
+
 def availability_by_neighbourhood(calendar: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Listings with a calendar entry and available ones, per neighbourhood and night.
 
@@ -18,15 +28,47 @@ def availability_by_neighbourhood(calendar: DataFrame, cleaned: DataFrame) -> Da
     first by name, and one under none, or not in ``cleaned``, for null.
     Entries without a valid date are left out.
     """
-    night = parse_iso_date("date")
-    nights = calendar.select("listing_id", night.alias("night"), F.coalesce(F.col("available") == "t", F.lit(False)).alias("free"))
-    nights = nights.where(F.col("night").isNotNull()).groupBy("listing_id", "night").agg(F.bool_and("free").alias("free"))
+    nights = calendar_nights(calendar)
     places = cleaned.groupBy(F.col("id").alias("listing_id")).agg(F.min("neighbourhood_cleansed").alias("neighbourhood_cleansed"))
     counted = nights.join(places, "listing_id", "left").groupBy("neighbourhood_cleansed", "night").agg(
         F.count(F.lit(1)).alias("n_listings"), F.count_if("free").alias("n_available"))
     return counted.withColumn("available_share", F.col("n_available") / F.col("n_listings"))
 
 
+def add_occupancy(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add each listing row's calendar nights, how many are unavailable, their share, and the revenue they stand for.
+
+    Every unavailable night counts as sold at the row's own price. Listings without nights get nulls, and
+    repeated listing rows all get the same nights. The calendar is reduced to one row per listing before it is joined.
+    """
+    nights = calendar_nights(calendar).groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("calendar_nights"), F.count_if(~F.col("free")).alias("unavailable_nights"))
+    joined = listings.join(nights.withColumnRenamed("listing_id", "_listing"), F.col("id") == F.col("_listing"), "left").drop("_listing")
+    return joined.withColumns({
+        "occupancy_rate": F.col("unavailable_nights") / F.col("calendar_nights"),
+        "revenue_estimate": F.col("unavailable_nights") * F.col("price"),
+    })
+
+
+def bookable_stays(calendar: DataFrame) -> DataFrame:
+    """Runs of consecutive free nights per listing, and whether each is long enough for its minimum stay.
+
+    ``minimum_stay`` is the highest one stated for the run's nights. A run that is too short is
+    undecided, not lost, while it reaches the listing's last calendar night or no minimum is stated.
+    """
+    nights = calendar_nights(calendar, F.max("minimum_nights").alias("minimum"))
+    by_night = Window.partitionBy("listing_id").orderBy("night")
+    last = F.max("night").over(Window.partitionBy("listing_id"))
+    # Consecutive nights keep their distance from their place among the free ones.
+    free = nights.withColumn("last", last).where("free").withColumn("run", F.date_sub("night", F.row_number().over(by_night)))
+    runs = free.groupBy("listing_id", "run").agg(
+        F.min("night").alias("first_night"), F.count(F.lit(1)).alias("n_nights"), F.max("minimum").alias("minimum_stay"),
+        F.bool_or(F.col("night") == F.col("last")).alias("open"))
+    long_enough = F.col("n_nights") >= F.col("minimum_stay")
+    bookable = F.when(long_enough, True).when(F.col("minimum_stay").isNotNull() & ~F.col("open"), False)
+    return runs.select("listing_id", "first_night", "n_nights", "minimum_stay", bookable.alias("bookable"))
+
+
 def percent_value(text: Column) -> Column:
     """The number of a text such as ``97%``, from 0 to 100; null for any other text."""
     number = F.regexp_extract(strip_outer_whitespace(text), r"^([0-9]+(?:[.][0-9]+)?|[.][0-9]+)%$", 1)

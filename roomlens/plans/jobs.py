@@ -9,6 +9,8 @@ Layout under a run's output root::
     star/dim_host/, star/dim_neighbourhood/, star/dim_room_type/,
     star/fact_listing/     Parquet, replaced on each publication
     star/pipeline_metadata/  Parquet, append-only audit rows
+    price_history/         Parquet, a version for each merged scrape
+    listings_occupancy/    Parquet
 
 Stages hand over through written Parquet, which also cuts the lineage: a
 lost executor recomputes from the last written stage, not from raw files.
@@ -22,8 +24,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomlens.operators.activity import add_occupancy
 from roomlens.operators.cleaning import clean_listings, quality_count_metrics
 from roomlens.operators.enrichment import enrich_listings
+from roomlens.operators.price_history import merge_observations
 from roomlens.operators.profiling import quality_report
 from roomlens.operators.selection import broadcast_if_small
 from roomlens.operators.warehouse import dim_host, dim_neighbourhood, dim_room_type, fact_listing
@@ -34,8 +38,10 @@ from roomlens.sources.sinks import (
     append_audit,
     audit_rows,
     publish_table,
+    read_latest_version,
     read_table,
     write_csv_report,
+    write_next_version,
     write_parquet,
     write_parquet_observed,
 )
@@ -64,6 +70,14 @@ class RunLayout:
     def enriched(self) -> str:
         return self._join("listings_enriched")
 
+    @property
+    def price_history(self) -> str:
+        return self._join("price_history")
+
+    @property
+    def occupancy(self) -> str:
+        return self._join("listings_occupancy")
+
     @property
     def catalog(self) -> str:
         return self._join("star")
@@ -94,6 +108,21 @@ def enrich_listings_job(spark: SparkSession, cleaned: DataFrame, reviews: DataFr
     return spark.read.parquet(output_uri)
 
 
+def merge_price_history(spark: SparkSession, observations: DataFrame, history_uri: str) -> DataFrame:
+    """Merge one or more scrapes' prices into the stored price history and return its new version.
+
+    ``observations`` comes from ``price_history.price_observations``. Scrapes may
+    come in any order, and one merged again changes nothing.
+    """
+    return write_next_version(merge_observations(read_latest_version(spark, history_uri), observations), history_uri)
+
+
+def occupancy_job(spark: SparkSession, enriched: DataFrame, calendar: DataFrame, output_uri: str) -> DataFrame:
+    """Add occupancy and a revenue estimate to enriched listings, write them with all columns, and return the written table."""
+    write_parquet(add_occupancy(enriched, calendar), output_uri)
+    return spark.read.parquet(output_uri)
+
+
 def build_star_schema(enriched: DataFrame) -> dict[str, DataFrame]:
     """The three dimensions and the fact over enriched listings. The two
     dimensions of categories are computed at once, as the fact needs them too."""

@@ -17,14 +17,18 @@ from pyspark.sql import functions as F
 from roomlens.functions import cap_upper, parse_bathrooms_text, parse_price_text
 from roomlens.operators import (
     activity,
+    amenities,
     cleaning,
     distribution,
     enrichment,
     geo,
     market,
     modelling,
+    price_history,
     profiling,
+    regression,
     selection,
+    spatial,
     stats,
     warehouse,
 )
@@ -110,9 +114,14 @@ def flag_repost_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.flag_repost_duplicates(d).select("id", "is_fuzzy_duplicate")
 
 
+def loaded_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Detailed listings bound to their schema, with missing-value tokens already null."""
+    return load_market_tables(spark, registry_for(folder).get(MARKET), ("listings_detailed",))["listings_detailed"]
+
+
 def cleaned_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned detailed listings, as a lazy plan over the raw table."""
-    return cleaning.clean_listings(_detailed(spark, folder))
+    """Cleaned detailed listings, as a lazy plan over the loaded table."""
+    return cleaning.clean_listings(loaded_listings(spark, folder))
 
 
 def quality_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,6 +252,16 @@ def review_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return activity.reviews_by_month(table(spark, folder, "reviews"))
 
 
+def bookable_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of free nights per listing and whether they are long enough for its minimum stay."""
+    return activity.bookable_stays(table(spark, folder, "calendar"))
+
+
+def amenity_price_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """Per amenity: listings that offer it, and the median price with and without it."""
+    return amenities.amenity_price_premium(_detailed(spark, folder), parse_price_text("price"))
+
+
 # Jobs that write -----------------------------------------------------------
 
 def load_market_dataset(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,30 +289,46 @@ def quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def clean_listings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean detailed listings, write them, and read back the cleaned columns."""
     root = new_run_dir(spark, "clean")
-    cleaned, _ = jobs.clean_listings_job(spark, _detailed(spark, folder), f"{root}/listings_cleaned")
+    cleaned, _ = jobs.clean_listings_job(spark, loaded_listings(spark, folder), f"{root}/listings_cleaned")
     return cleaned.select(
         "id", "price", "bathrooms", "host_since", "first_review", "last_review", "last_scraped", "room_type",
         "property_type", "neighbourhood_cleansed", "host_is_superhost", "host_identity_verified",
         "instant_bookable", "validation_flags", "is_id_duplicate", "is_fuzzy_duplicate")
 
 
+def _enriched(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Cleaned and enriched listings, both written under ``root``."""
+    cleaned, _ = jobs.clean_listings_job(spark, loaded_listings(spark, folder), f"{root}/listings_cleaned")
+    return jobs.enrich_listings_job(spark, cleaned, table(spark, folder, "reviews"), AS_OF, f"{root}/listings_enriched")
+
+
 def enrich_listings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean and enrich listings, write both stages, and read back the added columns."""
-    root = new_run_dir(spark, "enrich")
-    cleaned, _ = jobs.clean_listings_job(spark, _detailed(spark, folder), f"{root}/listings_cleaned")
-    enriched = jobs.enrich_listings_job(spark, cleaned, table(spark, folder, "reviews"), AS_OF,
-                                        f"{root}/listings_enriched")
-    return enriched.select("id", *enrichment.REVIEW_SUMMARY_COLUMNS, "host_tenure_years",
+    return _enriched(spark, folder, new_run_dir(spark, "enrich")).select("id", *enrichment.REVIEW_SUMMARY_COLUMNS, "host_tenure_years",
                            "review_frequency_derived", "price_per_bedroom", *enrichment.NEIGHBOURHOOD_COLUMNS)
 
 
+def occupancy_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupancy and estimated revenue per enriched listing row, from the table written with all columns."""
+    root = new_run_dir(spark, "occupancy")
+    written = jobs.occupancy_job(spark, _enriched(spark, folder, root), table(spark, folder, "calendar"), jobs.RunLayout(root).occupancy)
+    return written.select("id", "price", "calendar_nights", "unavailable_nights", "occupancy_rate", "revenue_estimate")
+
+
+def price_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each scrape day of the listings into a stored price history, one after the other; periods of unchanged price."""
+    uri = jobs.RunLayout(new_run_dir(spark, "history")).price_history
+    scrapes = materialise(price_history.price_observations(cleaned_listings(spark, folder)))
+    merged = price_history.price_periods(scrapes.limit(0))
+    for row in scrapes.select("day").distinct().orderBy("day").collect():
+        merged = jobs.merge_price_history(spark, scrapes.where(F.col("day") == row.day), uri)
+    return merged.select(*price_history.PERIOD_COLUMNS)
+
+
 def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star schema from enriched listings; rows per published table."""
     root = new_run_dir(spark, "publish")
-    cleaned, _ = jobs.clean_listings_job(spark, _detailed(spark, folder), f"{root}/listings_cleaned")
-    enriched = jobs.enrich_listings_job(spark, cleaned, table(spark, folder, "reviews"), AS_OF,
-                                        f"{root}/listings_enriched")
-    return jobs.publish_star_schema(spark, enriched, f"{root}/star", RUN_TIMESTAMP)
+    return jobs.publish_star_schema(spark, _enriched(spark, folder, root), f"{root}/star", RUN_TIMESTAMP)
 
 
 def market_snapshot_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -477,6 +512,23 @@ def geo_density_grid(spark: SparkSession, folder: str) -> DataFrame:
     return geo.geo_density_grid(_summary(spark, folder))
 
 
+def listing_density_surface(spark: SparkSession, folder: str) -> DataFrame:
+    """Located listings blurred over the grid cells around them."""
+    return geo.density_surface(geo_density_grid(spark, folder))
+
+
+def price_by_distance_to_centre(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings and median price per one-kilometre ring around the centre."""
+    return geo.price_by_distance(_summary(spark, folder))
+
+
+def locate_listings_in_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The boundary that contains each listing, beside its recorded neighbourhood."""
+    boundaries = read_boundaries(spark, f"{folder.rstrip('/')}/boundaries.parquet")
+    listings = _detailed(spark, folder).select("id", "neighbourhood_cleansed", "latitude", "longitude")
+    return spatial.locate_in_boundaries(listings, boundaries).select("id", "recorded", "located", "agrees")
+
+
 def boundary_features(spark: SparkSession, folder: str) -> DataFrame:
     """Boundary features with geometry type and size."""
     return geo.boundary_features(read_boundaries(spark, f"{folder.rstrip('/')}/boundaries.parquet"))
@@ -595,6 +647,12 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return stats.correlation_matrix(d, list(CORRELATION_COLUMNS))
 
 
+def price_driver_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in price per unit of each of six features, with standard errors and variance inflation."""
+    d = _detailed(spark, folder).withColumn("price", parse_price_text("price"))
+    return regression.least_squares(d, CORRELATION_COLUMNS[0], list(CORRELATION_COLUMNS[1:]))
+
+
 def price_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Features by the strength of their correlation with price."""
     return stats.price_drivers(correlation_matrix(spark, folder))

@@ -154,14 +154,19 @@ def read_boundaries(spark: SparkSession, uri: str, fmt: str | None = None) -> Da
     return bind_schema(read_raw(spark, uri, kind), BOUNDARIES, null_tokens=False)
 
 
-def geometry_shape(geometry: str = "geometry"):
-    """Columns describing a GeoJSON geometry text: its type, polygon count
-    and coordinate pairs over all rings, closing pairs included."""
+def geometry_polygons(geometry: str = "geometry"):
+    """Polygons of a GeoJSON Polygon or MultiPolygon text, as rings of ``[longitude, latitude]``; null for any other text."""
     g = F.col(geometry)
     gtype = F.get_json_object(g, "$.type")
     multi = F.from_json(g, _MULTI_POLYGON).getField("coordinates")
     single = F.from_json(g, _POLYGON).getField("coordinates")
-    polygons = F.when(gtype == "MultiPolygon", multi).when(gtype == "Polygon", F.array(single))
+    return F.when(gtype == "MultiPolygon", multi).when(gtype == "Polygon", F.array(single))
+
+
+def geometry_shape(geometry: str = "geometry"):
+    """Columns describing a GeoJSON geometry text: its type, polygon count
+    and coordinate pairs over all rings, closing pairs included."""
+    polygons = geometry_polygons(geometry)
     rings = F.flatten(polygons)
     n_points = F.aggregate(rings, F.lit(0).cast("bigint"), lambda acc, ring: acc + F.size(ring).cast("bigint"))
-    return gtype, F.size(polygons).cast("bigint"), n_points
+    return F.get_json_object(F.col(geometry), "$.type"), F.size(polygons).cast("bigint"), n_points

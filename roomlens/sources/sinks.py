@@ -73,3 +73,37 @@ def append_audit(df: DataFrame, catalog_root: str) -> None:
 
 def read_audit(spark: SparkSession, catalog_root: str) -> DataFrame:
     return spark.read.schema(AUDIT).parquet(table_uri(catalog_root, AUDIT_TABLE))
+
+
+VERSION = "version="
+
+
+def _versions(spark: SparkSession, uri: str) -> list[tuple[int, bool]]:
+    """Number of each version folder of a table, and whether it was written to its end."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(uri)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return [
+        (int(name.removeprefix(VERSION)), files.exists(jvm.org.apache.hadoop.fs.Path(f"{uri}/{name}/_SUCCESS")))
+        for name in names if name.startswith(VERSION)]
+
+
+def read_latest_version(spark: SparkSession, uri: str) -> DataFrame | None:
+    """The last complete version of a table that ``write_next_version`` keeps; None before the first."""
+    complete = [number for number, done in _versions(spark, uri) if done]
+    return spark.read.parquet(f"{uri}/{VERSION}{max(complete)}") if complete else None
+
+
+def write_next_version(df: DataFrame, uri: str) -> DataFrame:
+    """Write ``df``, which may read the latest version, as the next one, and return it as written.
+
+    A write that fails leaves the latest version as it is. Of two writers that start from the
+    same version, the second fails. Older versions are kept until their owner deletes them.
+    """
+    spark = df.sparkSession
+    target = f"{uri}/{VERSION}{1 + max((number for number, _ in _versions(spark, uri)), default=0)}"
+    df.write.parquet(target)
+    return spark.read.parquet(target)
