@@ -11,6 +11,7 @@ Layout under a run's output root::
     star/pipeline_metadata/  Parquet, append-only audit rows
     price_history/         Parquet, a version for each merged scrape
     listings_occupancy/    Parquet
+    quality_history/       Parquet, a partition for each scrape day
 
 Stages hand over through written Parquet, which also cuts the lineage: a
 lost executor recomputes from the last written stage, not from raw files.
@@ -22,13 +23,14 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from roomlens.operators.activity import add_occupancy
 from roomlens.operators.cleaning import clean_listings, quality_count_metrics
 from roomlens.operators.enrichment import enrich_listings
 from roomlens.operators.price_history import merge_observations
 from roomlens.operators.profiling import quality_report
+from roomlens.operators.quality_history import quality_changes, scrape_quality
 from roomlens.operators.selection import broadcast_if_small
 from roomlens.operators.warehouse import dim_host, dim_neighbourhood, dim_room_type, fact_listing
 from roomlens.session import materialise
@@ -40,6 +42,7 @@ from roomlens.sources.sinks import (
     publish_table,
     read_latest_version,
     read_table,
+    replace_partitions,
     write_csv_report,
     write_next_version,
     write_parquet,
@@ -74,6 +77,10 @@ class RunLayout:
     def price_history(self) -> str:
         return self._join("price_history")
 
+    @property
+    def quality_history(self) -> str:
+        return self._join("quality_history")
+
     @property
     def occupancy(self) -> str:
         return self._join("listings_occupancy")
@@ -117,6 +124,16 @@ def merge_price_history(spark: SparkSession, observations: DataFrame, history_ur
     return write_next_version(merge_observations(read_latest_version(spark, history_uri), observations), history_uri)
 
 
+def merge_quality_history(spark: SparkSession, listings: DataFrame, day: Column, history_uri: str) -> DataFrame:
+    """Merge the scrapes in ``listings`` into the stored quality history and return how each column changed.
+
+    Only the partitions of the scrapes' own days are written, so a scrape merged again replaces itself,
+    and one that arrives late corrects the changes and totals of later days.
+    """
+    replace_partitions(scrape_quality(listings, day), history_uri, "scrape_date")
+    return quality_changes(spark.read.parquet(history_uri))
+
+
 def occupancy_job(spark: SparkSession, enriched: DataFrame, calendar: DataFrame, output_uri: str) -> DataFrame:
     """Add occupancy and a revenue estimate to enriched listings, write them with all columns, and return the written table."""
     write_parquet(add_occupancy(enriched, calendar), output_uri)

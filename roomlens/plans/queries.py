@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomlens.functions import cap_upper, parse_bathrooms_text, parse_price_text
+from roomlens.functions import cap_upper, parse_bathrooms_text, parse_iso_date, parse_price_text
 from roomlens.operators import (
     activity,
     amenities,
@@ -26,6 +26,7 @@ from roomlens.operators import (
     modelling,
     price_history,
     profiling,
+    quality_history,
     regression,
     selection,
     spatial,
@@ -325,6 +326,18 @@ def price_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select(*price_history.PERIOD_COLUMNS)
 
 
+def quality_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each scrape day of the raw listings into a stored quality history, one after the other; quality per day and column."""
+    uri = jobs.RunLayout(new_run_dir(spark, "quality_history")).quality_history
+    listings, day = loaded_listings(spark, folder), parse_iso_date("last_scraped")
+    changes = quality_history.quality_changes(quality_history.scrape_quality(listings.limit(0), day))
+    for row in listings.select(day.alias("day")).distinct().where("day is not null").orderBy("day").collect():
+        # Compared as text, the day reaches the scan, which skips other scrapes.
+        scrape = listings.where(F.col("last_scraped") == row.day.isoformat())
+        changes = jobs.merge_quality_history(spark, scrape, day, uri)
+    return changes
+
+
 def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star schema from enriched listings; rows per published table."""
     root = new_run_dir(spark, "publish")

@@ -48,6 +48,11 @@ def write_parquet_observed(df: DataFrame, uri: str, metrics: list | None = None,
     return observation.get
 
 
+def replace_partitions(df: DataFrame, uri: str, by: str) -> None:
+    """Write ``df`` as Parquet partitioned by a column, replacing only the partitions that it has rows for."""
+    df.repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(uri)
+
+
 def publish_table(df: DataFrame, catalog_root: str, name: str) -> int:
     """Replace a published table entirely, even when the new one is smaller,
     and return the number of rows now published under that name."""
