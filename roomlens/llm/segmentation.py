@@ -14,7 +14,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import count, repeat
 from math import exp, expm1, log
 from zlib import crc32
 
@@ -71,15 +71,21 @@ class Pieces:
         self.after = np.argsort(steps) + 1
         self.steps = steps[self.after - 1]
         self.piece_of = np.array([plain.get(b, -1) for b in begun], np.int32)
-        self.spelt = [b""] * size
+        spelt = [b""] * size
         for piece, i in plain.items():
-            self.spelt[i] = piece.replace(SPACE, " ").encode()
+            spelt[i] = piece.replace(SPACE, " ").encode()
         for byte, i in octets.items():
-            self.spelt[i] = bytes([byte])
+            spelt[i] = bytes([byte])
+        self.spelt = np.frombuffer(b"".join(spelt), np.uint8)
+        self.sizes = np.fromiter(map(len, spelt), np.int64, size)
+        self.ends = np.cumsum(self.sizes)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded, to the last character."""
-        return b"".join(map(self.spelt.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
+        sizes = self.sizes[ids]
+        stops = np.cumsum(sizes)
+        at = np.arange(sizes.sum()) + np.repeat(self.ends[ids] - stops, sizes)
+        return self.spelt[at].tobytes()[1:].decode("utf-8", "surrogatepass")
 
 
 def _utf8(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,10 +117,10 @@ class Lattice:
     def starts_of(self, texts: list[str | None]) -> list[np.ndarray]:
         """For each text the first nodes of its stretches, in order."""
         split = [_STRETCHES.findall(SPACE + (t or "").replace(SPACE, OWN_MARK).replace(" ", SPACE)) for t in texts]
+        found = [self._known(stretches) for stretches in split]
+        missing = [np.flatnonzero(nodes < 0) for nodes in found]
         new, size = [], 0
-        for stretch in dict.fromkeys(chain.from_iterable(split)):
-            if stretch in self.starts:
-                continue
+        for stretch in dict.fromkeys(stretches[i] for stretches, at in zip(split, missing) for i in at):
             if new and size + len(stretch) > CHUNK:
                 self._add(new)
                 new, size = [], 0
@@ -122,7 +128,13 @@ class Lattice:
             size += len(stretch)
         if new:
             self._add(new)
-        return [np.fromiter(map(self.starts.__getitem__, stretches), np.int64, len(stretches)) for stretches in split]
+        for nodes, stretches, at in zip(found, split, missing):
+            nodes[at] = self._known([stretches[i] for i in at])
+        return found
+
+    def _known(self, stretches: list[str]) -> np.ndarray:
+        """First node of each stretch, -1 for new ones."""
+        return np.fromiter(map(self.starts.get, stretches, repeat(-1)), np.int64, len(stretches))
 
     def _covering(self, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where pieces start and stop in a row of characters, and which; -1 for a character that no piece begins and ends with."""
@@ -294,7 +306,7 @@ def sample_segmentations(df: DataFrame, key: str, text: str = "text", samples: i
                 for own, name, first in zip(batch["key"], batch["name"], starts):
                     random = np.random.Generator(np.random.PCG64(crc32((name or "").encode()) + (seed << 32)))
                     for k, (ids, chance, inclusion) in enumerate(sampler.distinct(first, samples, random)):
-                        rows.append((own, k, ids, chance, inclusion, pieces.value.decode(ids.tolist())))
+                        rows.append((own, k, ids, chance, inclusion, pieces.value.decode(ids)))
                 yield pd.DataFrame(rows, columns=["key", "sample", "piece_ids", "log_chance", "log_inclusion", "decoded"])
 
     kind = df.schema[key].dataType.simpleString()
