@@ -37,6 +37,14 @@ HELD_EDGES = 3_000_000
 GAP = "\0"
 #: Characters of new stretches looked at together, unless a single stretch is longer.
 CHUNK = 200_000
+#: Texts that segmentations are drawn for at a time, and their characters.
+TEXTS = 500
+CHARACTERS = 1_000_000
+#: Factors that turn a seed into the next one and into a random number.
+SEED_STEP = np.uint64(6364136223846793005)
+SEED_MIX = np.uint64(0xBF58476D1CE4E5B9)
+#: What is known of an edge lies together in memory, as it is read together.
+EDGE = np.dtype([("upto", np.float64), ("log", np.float32), ("target", np.int32), ("piece", np.int32)], align=True)
 
 
 class Pieces:
@@ -97,10 +105,19 @@ def _utf8(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return size, octets
 
 
+def _with_room(held: np.ndarray, used: int, more: int) -> np.ndarray:
+    """``held``, or a copy of twice the length if ``more`` entries do not fit behind the ``used`` ones."""
+    if used + more <= len(held):
+        return held
+    longer = np.empty(2 * (used + more), held.dtype)
+    longer[:used] = held[:used]
+    return longer
+
+
 class Lattice:
     """Edges of all stretches seen so far, one node after another.
 
-    For each edge ``columns`` has the chance, given the node, of it or an edge before it,
+    For each edge ``edges`` has the chance, given the node, of it or an edge before it,
     the log chance of it alone, the node it leads to (-1 at a stretch's end) and its
     piece. ``first_edges`` has each node's first edge and, at last, the number of edges.
     """
@@ -111,8 +128,16 @@ class Lattice:
 
     def clear(self) -> None:
         self.starts: dict[str, int] = {}
-        self.columns = [np.empty(0, kind) for kind in (np.float64, np.float32, np.int32, np.int32)]
-        self.first_edges = np.zeros(1, np.int64)
+        self._edges, self.n_edges = np.empty(0, EDGE), 0
+        self._first_edges, self.n_nodes = np.zeros(1, np.int64), 0
+
+    @property
+    def edges(self) -> np.ndarray:
+        return self._edges[:self.n_edges]
+
+    @property
+    def first_edges(self) -> np.ndarray:
+        return self._first_edges[:self.n_nodes + 1]
 
     def starts_of(self, texts: list[str | None]) -> list[np.ndarray]:
         """For each text the first nodes of its stretches, in order."""
@@ -181,7 +206,7 @@ class Lattice:
         upto = sums[1:] - np.repeat(sums[firsts], degrees)
         upto[firsts + degrees - 1] = 1.0
 
-        known = len(self.first_edges) - 1
+        known = self.n_nodes
         node_at = np.full(len(codes), -1)
         node_at[start[firsts]] = known + np.arange(len(firsts))
         target = node_at[stop]
@@ -199,8 +224,12 @@ class Lattice:
             np.append(upto, np.ones(extra)), np.append(logs, np.zeros(extra)), np.append(target, following[inner]),
             np.append(piece, self.pieces.of_byte[octets[:, 1:][inner]]))
         ends = np.append(firsts + degrees, len(start) + 1 + np.arange(extra))
-        self.first_edges = np.concatenate((self.first_edges, self.first_edges[-1] + ends))
-        self.columns = [np.concatenate((old, new.astype(old.dtype))) for old, new in zip(self.columns, fresh)]
+        self._first_edges = _with_room(self._first_edges, known + 1, len(ends))
+        self._first_edges[known + 1:known + 1 + len(ends)] = self.n_edges + ends
+        self._edges = _with_room(self._edges, self.n_edges, ends[-1])
+        for name, values in zip(EDGE.names, fresh):
+            self._edges[name][self.n_edges:self.n_edges + len(values)] = values
+        self.n_nodes, self.n_edges = known + len(ends), self.n_edges + len(fresh[0])
         self.starts.update(zip(stretches, node_at[np.cumsum(sizes) - sizes].tolist()))
 
 
@@ -213,14 +242,19 @@ class Sampler:
     """Draws from a lattice's edges as they are now."""
 
     def __init__(self, lattice: Lattice):
-        self.upto, self.logs, self.targets, self.ids = lattice.columns
+        self.upto, self.logs, self.targets, self.ids = (lattice.edges[name] for name in EDGE.names)
         self.first_edges = lattice.first_edges
 
-    def walk(self, nodes: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """Random edges from each node to its stretch's end: which of ``nodes`` each belongs to, and the edges, in text order."""
+    def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Random edges from each node to its stretch's end: which of ``nodes`` each belongs to, and the edges, in text order.
+
+        The edges depend on the node and its seed alone, not on the nodes beside it.
+        """
         owner, owners, edges = np.arange(len(nodes)), [], []
         while len(nodes):
-            edge, chance = self.first_edges[nodes], random.random(len(nodes))
+            seeds = seeds * SEED_STEP + SEED_STEP
+            mixed = (seeds ^ seeds >> np.uint64(30)) * SEED_MIX
+            edge, chance = self.first_edges[nodes], (mixed ^ mixed >> np.uint64(31)) * 2.0 ** -64
             beyond = np.flatnonzero(chance >= self.upto[edge])
             while len(beyond):
                 edge[beyond] += 1
@@ -229,55 +263,96 @@ class Sampler:
             edges.append(edge)
             nodes = self.targets[edge]
             on = nodes >= 0
-            owner, nodes = owner[on], nodes[on]
-        if not edges:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
+            owner, nodes, seeds = owner[on], nodes[on], seeds[on]
         owners = np.concatenate(owners)
         order = np.argsort(owners, kind="stable")
         return owners[order], np.concatenate(edges)[order]
 
+    def _walks(self, starts: list[np.ndarray], randoms: list[np.random.Generator]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``walk`` for several texts at once."""
+        sizes = np.fromiter(map(len, starts), np.int64, len(starts))
+        stops = np.cumsum(sizes)
+        drawn = np.array([r.integers(1 << 63) for r in randoms], np.uint64)
+        if not stops[-1]:
+            return repeat((np.empty(0, np.int64),) * 2)
+        place = np.arange(stops[-1]) - np.repeat(stops - sizes, sizes)
+        seeds = np.repeat(drawn, sizes) + place.astype(np.uint64) * SEED_MIX
+        owners, edges = self.walk(np.concatenate(starts), seeds)
+        cuts = np.searchsorted(owners, stops)
+        return ((owners[i:j] - first, edges[i:j]) for i, j, first in zip([0, *cuts], cuts, stops - sizes))
+
     def _others(self, edge: int, excluded: tuple[int, ...]) -> np.ndarray:
         """Edges that leave the same node as ``edge``, without the excluded ones."""
         node = np.searchsorted(self.first_edges, edge, "right")
         return np.array([e for e in range(self.first_edges[node - 1], self.first_edges[node]) if e not in excluded], np.int64)
 
-    def distinct(self, starts: np.ndarray, k: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
-        """Up to ``k`` different segmentations, likeliest after noise first: piece ids, log chance, log chance to be in the sample."""
-        found, ties = [], count()
-        heap = [(-random.gumbel(), next(ties), None)]
-        while heap and len(found) < k:
-            value, _, known = heapq.heappop(heap)
-            value = -value
-            if known is None:
-                at, excluded = 0, ()
-                owners, edges = self.walk(starts, random)
-            else:
-                edges, owners, at, excluded = known
-                free = self._others(int(edges[at]), excluded)
-                weights = np.exp(self.logs[free].astype(float))
-                turn = free[np.searchsorted(np.cumsum(weights), random.random() * weights.sum(), "right").clip(max=len(free) - 1)]
-                word = int(owners[at])
-                inside = self.targets[turn]
-                rest = starts[word + 1:] if inside < 0 else np.concatenate(([inside], starts[word + 1:]))
-                more, then = self.walk(rest, random)
-                owners = np.concatenate((owners[:at + 1], more + (word + 1 if inside < 0 else word)))
-                edges = np.concatenate((edges[:at], [turn], then))
-            logs = self.logs[edges].astype(float)
-            sums = np.cumsum(logs)
-            found.append((edges, float(sums[-1]) if len(sums) else 0.0))
-            # What remains of the set: to leave the new path at any of its nodes from ``at`` on.
-            left = -np.expm1(logs[at:])
-            if len(left):
-                left[0] = np.exp(self.logs[self._others(int(edges[at]), (*excluded, int(edges[at])))]).sum()
-            choices = np.flatnonzero(left > 0)
-            mass = np.log(left[choices]) + (sums - logs)[at + choices]
-            best = mass - np.log(np.exp(mass - value) + random.standard_exponential(len(mass)))
-            for i in np.argpartition(-best, min(k, len(best) - 1))[:k + 1] if len(best) else ():
-                where = at + int(choices[i])
-                gone = (*excluded, int(edges[where])) if where == at else (int(edges[where]),)
-                heapq.heappush(heap, (-float(best[i]), next(ties), (edges, owners, where, gone)))
-        following = -heap[0][0] if heap else -np.inf
-        return [(self.ids[e], chance, _log_inclusion(chance - following)) for e, chance in found]
+    def _branch(self, starts: np.ndarray, random: np.random.Generator, known: tuple | None) -> tuple:
+        """The known beginning of the best member of a set, where it leaves the known path, and the stretches left to walk."""
+        if known is None:
+            return np.empty(0, np.int64), np.empty(0, np.int64), 0, (), 0, starts
+        edges, owners, at, excluded = known
+        free = self._others(int(edges[at]), excluded)
+        weights = np.exp(self.logs[free].astype(float))
+        turn = free[np.searchsorted(np.cumsum(weights), random.random() * weights.sum(), "right").clip(max=len(free) - 1)]
+        word = int(owners[at])
+        inside = self.targets[turn]
+        rest = starts[word + 1:] if inside < 0 else np.concatenate(([inside], starts[word + 1:]))
+        return owners[:at + 1], np.concatenate((edges[:at], [turn])), at, excluded, word + 1 if inside < 0 else word, rest
+
+    def distinct(self, starts: list[np.ndarray], k: int, randoms: list[np.random.Generator]) -> list[list[tuple[np.ndarray, float, float]]]:
+        """For each text up to ``k`` different segmentations, likeliest after noise first: piece ids, log chance, log chance to be in the sample."""
+        found, ties = [[] for _ in starts], count()
+        heaps = [[(-random.gumbel(), next(ties), None)] for random in randoms]
+        for _ in range(k):
+            open_ = [t for t, heap in enumerate(heaps) if heap]
+            if not open_:
+                break
+            best = [heapq.heappop(heaps[t]) for t in open_]
+            branches = [self._branch(starts[t], randoms[t], known) for t, (_, _, known) in zip(open_, best)]
+            walks = self._walks([b[-1] for b in branches], [randoms[t] for t in open_])
+            for t, (value, _, _), (owners, edges, at, excluded, word, _), (more, then) in zip(open_, best, branches, walks):
+                owners, edges = np.concatenate((owners, more + word)), np.concatenate((edges, then))
+                chance, sets = self._remaining(edges, at, excluded, -value, k, randoms[t])
+                found[t].append((edges, chance))
+                for bound, where, gone in sets:
+                    heapq.heappush(heaps[t], (-bound, next(ties), (edges, owners, where, gone)))
+        following = [-heap[0][0] if heap else -np.inf for heap in heaps]
+        return [[(self.ids[e], chance, _log_inclusion(chance - after)) for e, chance in own] for own, after in zip(found, following)]
+
+    def _remaining(self, edges: np.ndarray, at: int, excluded: tuple[int, ...], value: float, k: int,
+                   random: np.random.Generator) -> tuple[float, list[tuple[float, int, tuple[int, ...]]]]:
+        """A segmentation's log chance, and the sets that remain of its own: to leave the path at one of its edges from ``at`` on.
+
+        Of each of the ``k`` + 1 best sets, its best member's perturbed value, the edge where it leaves, and the edges it may not take.
+        """
+        logs = self.logs[edges].astype(float)
+        sums = np.cumsum(logs)
+        left = -np.expm1(logs[at:])
+        if not len(left):
+            return 0.0, []
+        left[0] = np.exp(self.logs[self._others(int(edges[at]), (*excluded, int(edges[at])))]).sum()
+        choices = np.flatnonzero(left > 0)
+        mass = np.log(left[choices]) + (sums - logs)[at + choices]
+        # Drawn for every edge, so that rounding of a chance near zero does not shift later draws.
+        best = mass - np.log(np.exp(mass - value) + random.standard_exponential(len(left))[choices])
+        sets = []
+        for i in np.argpartition(-best, min(k, len(best) - 1))[:k + 1] if len(best) else ():
+            where = at + int(choices[i])
+            sets.append((float(best[i]), where, (*excluded, int(edges[where])) if where == at else (int(edges[where]),)))
+        return float(sums[-1]), sets
+
+
+def _held_together(texts: pd.Series) -> Iterator[slice]:
+    """Stretches of rows with up to ``TEXTS`` texts, of ``CHARACTERS`` in all unless a single text is longer."""
+    first, held = 0, 0
+    for at, text in enumerate(texts):
+        size = len(text or "")
+        if at > first and (at - first == TEXTS or held + size > CHARACTERS):
+            yield slice(first, at)
+            first, held = at, 0
+        held += size
+    if first < len(texts):
+        yield slice(first, len(texts))
 
 
 def sample_segmentations(df: DataFrame, key: str, text: str = "text", samples: int = 2, model_dir: str | None = None, seed: int = 1) -> DataFrame:
@@ -297,16 +372,16 @@ def sample_segmentations(df: DataFrame, key: str, text: str = "text", samples: i
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = Lattice(pieces.value)
         for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.iloc[at:at + 500]
-                if len(lattice.columns[0]) > HELD_EDGES:
+            for part in _held_together(whole["text"]):
+                batch = whole.iloc[part]
+                if len(lattice.edges) > HELD_EDGES:
                     lattice.clear()
                 starts = lattice.starts_of(list(batch["text"]))
-                sampler, rows = Sampler(lattice), []
-                for own, name, first in zip(batch["key"], batch["name"], starts):
-                    random = np.random.Generator(np.random.PCG64(crc32((name or "").encode()) + (seed << 32)))
-                    for k, (ids, chance, inclusion) in enumerate(sampler.distinct(first, samples, random)):
-                        rows.append((own, k, ids, chance, inclusion, pieces.value.decode(ids)))
+                randoms = [np.random.Generator(np.random.PCG64(crc32((name or "").encode()) + (seed << 32))) for name in batch["name"]]
+                drawn = Sampler(lattice).distinct(starts, samples, randoms)
+                rows = [
+                    (own, k, ids, chance, inclusion, pieces.value.decode(ids))
+                    for own, found in zip(batch["key"], drawn) for k, (ids, chance, inclusion) in enumerate(found)]
                 yield pd.DataFrame(rows, columns=["key", "sample", "piece_ids", "log_chance", "log_inclusion", "decoded"])
 
     kind = df.schema[key].dataType.simpleString()

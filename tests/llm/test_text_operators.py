@@ -122,10 +122,10 @@ def test_segmentations_decode_and_do_not_repeat(spark, tokenizer_dir):
 def test_segmentations_are_drawn_by_their_chance(tokenizer_dir):
     lattice = segmentation.Lattice(segmentation.Pieces(f"{tokenizer_dir}/piece_bpe_32k.model"))
     starts, = lattice.starts_of(["the a"])
-    sampler, random_, n = segmentation.Sampler(lattice), np.random.default_rng(1), 4000
+    n = 4000
     first, weighted, chance = Counter(), Counter(), {}
-    for _ in range(n):
-        for k, (ids, log, inclusion) in enumerate(sampler.distinct(starts, 2, random_)):
+    for drawn in segmentation.Sampler(lattice).distinct([starts] * n, 2, [np.random.default_rng(i) for i in range(n)]):
+        for k, (ids, log, inclusion) in enumerate(drawn):
             key = tuple(ids.tolist())
             chance[key] = math.exp(log)
             first[key] += k == 0
@@ -135,6 +135,32 @@ def test_segmentations_are_drawn_by_their_chance(tokenizer_dir):
     assert all(abs(weighted[k] - 1) < 0.35 for k in top)
 
 
+def test_chances_equal_those_of_all_segmentations_counted_out(tokenizer_dir):
+    pieces = segmentation.Pieces(f"{tokenizer_dir}/piece_bpe_32k.model")
+    weights = {}
+
+    def spell(text, ids, weight):
+        if not text:
+            weights[ids] = weight
+        for size in range(1, len(text) + 1):
+            for i in by_text.get(text[:size], ()):
+                spell(text[size:], (*ids, i), weight + pieces.logs[i])
+
+    import sentencepiece
+    model = sentencepiece.SentencePieceProcessor(model_file=f"{tokenizer_dir}/piece_bpe_32k.model")
+    by_text = {}
+    for i in range(model.get_piece_size()):
+        if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)):
+            by_text.setdefault(model.id_to_piece(i), []).append(i)
+    spell("▁the▁cat", (), 0.0)
+    total = math.log(sum(math.exp(w) for w in weights.values()))
+    lattice = segmentation.Lattice(pieces)
+    starts, = lattice.starts_of(["the cat"])
+    drawn, = segmentation.Sampler(lattice).distinct([starts], len(weights) + 5, [np.random.default_rng(1)])
+    assert {tuple(ids.tolist()) for ids, _, _ in drawn} == set(weights)
+    assert all(abs(chance - weights[tuple(ids.tolist())] + total) < 1e-4 for ids, chance, _ in drawn)
+
+
 def made_up_documents():
     rng = random.Random(8)
     words = [f"w{i}" for i in range(200)]
