@@ -32,15 +32,12 @@ LISTED_CLASSES = LISTED // CLASS_WORDS
 ENDINGS = 96
 STATE = 32
 WINDOW = 24
-#: Words whose counts every task holds. Counts of rarer words are joined.
+#: Words whose counts every task holds, at most. Counts of rarer words are joined.
 COMMON_WORDS = 200_000
 #: Distinct words that a task counts before it hands them on.
 HELD_COUNTS = 300_000
 #: Weights are averaged so many times while all training texts are read once.
 ROUNDS = 4
-#: Training texts with fewer tokens in all are read more than once, up to ``MOST_PASSES`` times.
-LEAST_TOKENS = 2_000_000
-MOST_PASSES = 4
 #: A task has about so many tokens at least, so that tiny partitions do not each train a copy.
 TASK_TOKENS = 1_000_000
 #: Texts that a task lines up by length at a time.
@@ -227,6 +224,21 @@ def word_counts(df: DataFrame, text: str) -> DataFrame:
     return each.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """The most frequent words with their counts, in falling order: as many as fit in ``most`` without leaving out a word as frequent as another.
+
+    How many words share each count is a small table, as large counts are rare. Only the chosen words reach the driver besides.
+    """
+    held, least = 0, None
+    for n, words in sorted(counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
+        held += words
+        if held > most:
+            break
+        least = n
+    chosen = counts.where(F.col("n") >= least).select("word", "n").collect() if least else []
+    return sorted(((bytes(r.word), r.n) for r in chosen), key=lambda word: (-word[1], word[0]))
+
+
 def symbols_of(words: list[bytes], places: dict[bytes, int]) -> np.ndarray:
     found = np.fromiter(map(places.get, words, repeat(-1)), np.int32, len(words))
     for i in np.flatnonzero(found < 0):
@@ -234,7 +246,7 @@ def symbols_of(words: list[bytes], places: dict[bytes, int]) -> np.ndarray:
     return found
 
 
-def train_on_all(network: Network, training: DataFrame, places: dict[bytes, int], n_tokens: int) -> tuple[Network, int]:
+def train_on_all(network: Network, training: DataFrame, places: dict[bytes, int], n_tokens: int, passes: int = 1) -> tuple[Network, int]:
     """The network after learning from the ``text`` of every row of ``training``, which holds ``n_tokens``,
     and how many tokens it learned from in all passes.
 
@@ -248,7 +260,6 @@ def train_on_all(network: Network, training: DataFrame, places: dict[bytes, int]
     cuts = np.cumsum([v.size for v in vars(network).values()])[:-1]
     flat = lambda n: np.concatenate([v.ravel() for v in vars(n).values()])
     total = 0
-    passes = min(MOST_PASSES, -(-LEAST_TOKENS // n_tokens))
     for k in range(passes * ROUNDS):
         before = spark.sparkContext.broadcast((network, places))
 
@@ -280,10 +291,11 @@ def train_on_all(network: Network, training: DataFrame, places: dict[bytes, int]
     return network, total
 
 
-def score_texts(df: DataFrame, id_column: str, train_on: Column, text: str = "text") -> DataFrame:
+def score_texts(df: DataFrame, id_column: str, train_on: Column, text: str = "text", passes: int = 1) -> DataFrame:
     """``(id, train, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``df``.
 
-    All rows for which ``train_on`` is true are learned from, for the counts and by the network.
+    All rows for which ``train_on`` is true are learned from, for the counts and by the network, which
+    reads them ``passes`` times. Once is enough for large collections; a small one gains from more.
     ``score`` is the log10 chance of the whole text. ``base_score`` is the same under word frequencies alone, with half a count added for each
     word and one unseen word. ``n_known`` counts the tokens found in training texts. Null texts are
     empty and have one token, their end. Repeated rows and ids are scored each for itself.
@@ -296,7 +308,7 @@ def score_texts(df: DataFrame, id_column: str, train_on: Column, text: str = "te
     counts = materialise(word_counts(training, "text"))
     n_total, n_distinct = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = [(bytes(r.word), r.n) for r in counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word", "n").collect()]
+    common = frequent_words(counts, COMMON_WORDS)
     listed = dict.fromkeys([END, *(w for w, _ in common[:LISTED - 1])])
     places = {w: k for k, w in enumerate(listed)}
     frequency = dict(common)
@@ -311,7 +323,7 @@ def score_texts(df: DataFrame, id_column: str, train_on: Column, text: str = "te
     word_mass = mass.reshape(LISTED_CLASSES, CLASS_WORDS)
     network = Network.start(np.concatenate((word_mass.sum(axis=1), rest)), word_mass)
 
-    network, _ = train_on_all(network, training, places, n_total)
+    network, _ = train_on_all(network, training, places, n_total, passes)
     # Sizes are set by the constants above, whatever the corpus.
     shared = spark.sparkContext.broadcast((network, common, places, np.log10(rest)))
 

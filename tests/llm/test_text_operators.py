@@ -243,7 +243,7 @@ def test_likelihoods_follow_counts_and_beat_frequencies(spark, monkeypatch):
     rng = random.Random(1)
     texts = [(i, " ".join(rng.choice((["a", "b"], ["c", "d"])[i % 2]) for _ in range(30)) + f" rare{i % 60}") for i in range(200)] + [(500, None), (501, "new A")]
     df = docs_of(spark, texts)
-    rows = language_model.score_texts(df, "doc_id", F.col("doc_id") < 150).collect()
+    rows = language_model.score_texts(df, "doc_id", F.col("doc_id") < 150, passes=4).collect()
     counts = Counter(w for i, t in texts if i < 150 for w in language_model.tokens(t))
     total, kinds = sum(counts.values()), len(counts)
     for r in rows:
@@ -255,8 +255,23 @@ def test_likelihoods_follow_counts_and_beat_frequencies(spark, monkeypatch):
     assert language_model.score_texts(df.limit(0), "doc_id", F.lit(True)).count() == 0
 
 
-def test_the_network_learns_from_every_training_text(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "LEAST_TOKENS", 1)
+def test_chances_of_all_words_sum_to_one():
+    random_ = np.random.default_rng(2)
+    mass = random_.random((language_model.LISTED_CLASSES, language_model.CLASS_WORDS)) + 0.1
+    network = language_model.Network.start(random_.random(language_model.LISTED_CLASSES + language_model.ENDINGS) + 0.1, mass)
+    every = np.arange(language_model.LISTED + language_model.ENDINGS)
+    for state in random_.normal(size=(3, language_model.STATE)).astype(np.float32):
+        chances, _ = network.output(np.tile(state, (len(every), 1)), every)
+        assert np.exp(chances.astype(float)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_frequent_words_keep_ties_together(spark):
+    counts = spark.createDataFrame([(w.encode(), n) for w, n in (("a", 5), ("b", 3), ("c", 3), ("d", 1), ("e", 1))], "word binary, n long")
+    for most, words in ((5, "abcde"), (4, "abc"), (3, "abc"), (2, "a"), (0, "")):
+        assert [w.decode() for w, _ in language_model.frequent_words(counts, most)] == list(words)
+
+
+def test_the_network_learns_from_every_training_text(spark):
     texts = ["a " * (i % 7) for i in range(3000)] + ["b b"] * 5
     rows = spark.createDataFrame([(None if "b" in t else i, t) for i, t in enumerate(texts)], "id long, text string").repartition(3)
     places = {language_model.END: 0, b"a": 1, b"b": 2}
