@@ -43,7 +43,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Two different sampled segmentations of every document as piece ids."""
-    return segmentation.sample_segmentations(docs, "doc_id", samples=2).select(
+    return segmentation.sample_segmentations(docs, "doc_id", samples=2, decode=False).select(
         F.col("key").alias("doc_id"), "sample", "piece_ids", "log_chance", "log_inclusion")
 
 

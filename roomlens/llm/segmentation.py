@@ -14,6 +14,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import count, repeat
 from math import exp, expm1, log
 from zlib import crc32
@@ -44,7 +45,7 @@ CHARACTERS = 1_000_000
 SEED_STEP = np.uint64(6364136223846793005)
 SEED_MIX = np.uint64(0xBF58476D1CE4E5B9)
 #: What is known of an edge lies together in memory, as it is read together.
-EDGE = np.dtype([("upto", np.float64), ("log", np.float32), ("target", np.int32), ("piece", np.int32)], align=True)
+EDGE = np.dtype([("upto", np.float64), ("log", np.float32), ("target", np.int32), ("piece", np.int32), ("node", np.int32)], align=True)
 
 
 class Pieces:
@@ -88,6 +89,11 @@ class Pieces:
         self.sizes = np.fromiter(map(len, spelt), np.int64, size)
         self.ends = np.cumsum(self.sizes)
 
+    @cached_property
+    def lattice(self) -> Lattice:
+        """Edges of words seen so far, kept by a worker from one task to the next."""
+        return Lattice(self)
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded, to the last character."""
         sizes = self.sizes[ids]
@@ -118,8 +124,8 @@ class Lattice:
     """Edges of all stretches seen so far, one node after another.
 
     For each edge ``edges`` has the chance, given the node, of it or an edge before it,
-    the log chance of it alone, the node it leads to (-1 at a stretch's end) and its
-    piece. ``first_edges`` has each node's first edge and, at last, the number of edges.
+    the log chance of it alone, the node it leads to (-1 at a stretch's end), its piece
+    and the node it leaves. ``first_edges`` has each node's first edge and, at last, the number of edges.
     """
 
     def __init__(self, pieces: Pieces):
@@ -224,6 +230,7 @@ class Lattice:
             np.append(upto, np.ones(extra)), np.append(logs, np.zeros(extra)), np.append(target, following[inner]),
             np.append(piece, self.pieces.of_byte[octets[:, 1:][inner]]))
         ends = np.append(firsts + degrees, len(start) + 1 + np.arange(extra))
+        fresh += (known + np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)),)
         self._first_edges = _with_room(self._first_edges, known + 1, len(ends))
         self._first_edges[known + 1:known + 1 + len(ends)] = self.n_edges + ends
         self._edges = _with_room(self._edges, self.n_edges, ends[-1])
@@ -242,7 +249,7 @@ class Sampler:
     """Draws from a lattice's edges as they are now."""
 
     def __init__(self, lattice: Lattice):
-        self.upto, self.logs, self.targets, self.ids = (lattice.edges[name] for name in EDGE.names)
+        self.upto, self.logs, self.targets, self.ids, self.nodes = (lattice.edges[name] for name in EDGE.names)
         self.first_edges = lattice.first_edges
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -283,8 +290,8 @@ class Sampler:
 
     def _others(self, edge: int, excluded: tuple[int, ...]) -> np.ndarray:
         """Edges that leave the same node as ``edge``, without the excluded ones."""
-        node = np.searchsorted(self.first_edges, edge, "right")
-        return np.array([e for e in range(self.first_edges[node - 1], self.first_edges[node]) if e not in excluded], np.int64)
+        node = self.nodes[edge]
+        return np.array([e for e in range(self.first_edges[node], self.first_edges[node + 1]) if e not in excluded], np.int64)
 
     def _branch(self, starts: np.ndarray, random: np.random.Generator, known: tuple | None) -> tuple:
         """The known beginning of the best member of a set, where it leaves the known path, and the stretches left to walk."""
@@ -355,12 +362,13 @@ def _held_together(texts: pd.Series) -> Iterator[slice]:
         yield slice(first, len(texts))
 
 
-def sample_segmentations(df: DataFrame, key: str, text: str = "text", samples: int = 2, model_dir: str | None = None, seed: int = 1) -> DataFrame:
+def sample_segmentations(df: DataFrame, key: str, text: str = "text", samples: int = 2, model_dir: str | None = None, seed: int = 1,
+                         decode: bool = True) -> DataFrame:
     """``(key, sample, piece_ids, log_chance, log_inclusion, decoded)`` with up to ``samples`` different rows for every row of ``df``.
 
     ``log_chance`` is the segmentation's natural log chance among all of the
     text, and ``log_inclusion`` that of a sample this large to hold it, for weighting.
-    ``decoded`` is the text read back from the ids. Draws depend on ``seed`` and the row's key
+    ``decoded`` is the text read back from the ids, or null without ``decode``. Draws depend on ``seed`` and the row's key
     alone. Texts with fewer segmentations have fewer rows: a null or empty text
     has one. Rows that share key and text have equal samples. ``model_dir`` holds
     ``piece_bpe_32k.model`` and is by default the folder named by TOKENIZER_DIR.
@@ -370,7 +378,7 @@ def sample_segmentations(df: DataFrame, key: str, text: str = "text", samples: i
     pieces = spark.sparkContext.broadcast(Pieces(os.path.join(model_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
 
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice = Lattice(pieces.value)
+        lattice = pieces.value.lattice
         for whole in batches:
             for part in _held_together(whole["text"]):
                 batch = whole.iloc[part]
@@ -380,7 +388,7 @@ def sample_segmentations(df: DataFrame, key: str, text: str = "text", samples: i
                 randoms = [np.random.Generator(np.random.PCG64(crc32((name or "").encode()) + (seed << 32))) for name in batch["name"]]
                 drawn = Sampler(lattice).distinct(starts, samples, randoms)
                 rows = [
-                    (own, k, ids, chance, inclusion, pieces.value.decode(ids))
+                    (own, k, ids, chance, inclusion, pieces.value.decode(ids) if decode else None)
                     for own, found in zip(batch["key"], drawn) for k, (ids, chance, inclusion) in enumerate(found)]
                 yield pd.DataFrame(rows, columns=["key", "sample", "piece_ids", "log_chance", "log_inclusion", "decoded"])
 
