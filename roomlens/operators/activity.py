@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,3 +105,22 @@ def reviews_by_month(reviews: DataFrame) -> DataFrame:
     """Reviews per listing and month; those without a valid date are counted under a null month."""
     month = F.trunc(parse_iso_date("date"), "month")
     return reviews.groupBy("listing_id", month.alias("month")).agg(F.count(F.lit(1)).alias("n_reviews"))
+
+
+def review_seasonality(reviews: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per month of the year: how many reviews it has relative to the trend, on average over the years.
+
+    The trend of a month is the mean of the year around it. Months count from the first review to the last full month
+    before ``as_of``, those without reviews as zero, and only where the series reaches half a year to both sides.
+    """
+    month = F.trunc(parse_iso_date("date"), "month")
+    last = F.lit(as_of.replace(day=1) - dt.timedelta(days=1)).cast("date")
+    counts = reviews.groupBy(month.alias("start")).agg(F.count(F.lit(1)).alias("n")).where(F.col("start") <= last)
+    starts = counts.agg(F.explode(F.sequence(F.min("start"), F.trunc(last, "month"), F.expr("interval 1 month"))).alias("start"))
+    # One row for each month, however many reviews there are.
+    series = starts.join(counts, "start", "left").select("start", F.coalesce("n", F.lit(0)).alias("n"))
+    order = Window.orderBy("start")
+    near = F.sum("n").over(order.rowsBetween(-5, 5))
+    trend = (near + (F.lag("n", 6).over(order) + F.lead("n", 6).over(order)) / 2) / 12
+    ratios = series.select(F.month("start").cast("bigint").alias("month"), F.try_divide(F.col("n"), trend).alias("ratio")).where("ratio is not null")
+    return ratios.groupBy("month").agg(F.count(F.lit(1)).alias("n_years"), F.avg("ratio").alias("seasonal_index"))

@@ -16,9 +16,9 @@ def price_quantiles(df: DataFrame, column: str = "price") -> DataFrame:
     """Maximum, 99th and 95th percentile and median of the non-null values,
     exact and linearly interpolated; all null when there is no value."""
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    quantiles = exact_quantiles(values, "v", PRICE_QUANTILES)
-    return values.agg(F.max("v").alias("max_price")).select(
-        "max_price", *[quantiles.select(name).scalar().alias(name) for name in PRICE_QUANTILES])
+    # The ranking has one row or, without values, none; the aggregate makes it one.
+    found = exact_quantiles(values, "v", {"max_price": 1.0, **PRICE_QUANTILES})
+    return found.agg(*[F.first(name).alias(name) for name in ("max_price", *PRICE_QUANTILES)])
 
 
 def price_quantiles_approx(df: DataFrame, column: str = "price", accuracy: int = 20000) -> DataFrame:

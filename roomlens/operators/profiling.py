@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from roomlens.functions import round_half_even
-from roomlens.operators.ranking import exact_quantiles
+from roomlens.operators.ranking import quantile_columns
+from roomlens.session import materialise
 
 # Text of at least this many characters is compared by its SHA-256 digest.
 DIGEST_FROM_CHARS = 64
@@ -232,8 +233,8 @@ def describe_numeric(df: DataFrame, table: str) -> DataFrame:
     """Per numeric column: count, mean, sample std (null below 2 values), min,
     exact interpolated quartiles, max; a column with no values has count 0.
 
-    Moments come from one aggregate; quartiles from the long form, exact and
-    distributed by range (see ``roomlens.operators.ranking``).
+    The table is read once, into counts per distinct value. Moments and exact
+    quartiles (see ``roomlens.operators.ranking``) both come from these.
     """
     names = numeric_columns(df)
     spark = df.sparkSession
@@ -242,10 +243,15 @@ def describe_numeric(df: DataFrame, table: str) -> DataFrame:
                                          "min double, p25 double, p50 double, p75 double, max double")
     long = df.select(*[F.col(f"`{n}`").cast("double").alias(n) for n in names]).unpivot(
         [], names, "column", "value")
-    moments = long.groupBy("column").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+    counts = materialise(long.where("value is not null").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+    means = counts.groupBy("column").agg(
+        F.sum("n").alias("count"), (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    quartiles = exact_quantiles(long, "value", _QUARTILES, ["column"]).drop("n")
+    # One row for each numeric column.
+    apart = counts.join(F.broadcast(means.select("column", "mean")), "column").groupBy("column").agg(
+        F.sum(F.col("n") * F.pow(F.col("value") - F.col("mean"), 2)).alias("squares"))
+    moments = means.join(apart, "column").withColumn("std", F.sqrt(F.when(F.col("count") > 1, F.col("squares") / (F.col("count") - 1))))
+    quartiles = quantile_columns(counts, "value", "n", _QUARTILES, ["column"]).drop("n")
     columns = _columns_of(spark, {table: df}).where(F.col("column").isin(*names)).select(
         "column", F.col("position").alias("_pos"))
     out = columns.join(moments, "column", "left").join(quartiles, "column", "left")

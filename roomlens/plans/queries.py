@@ -28,6 +28,7 @@ from roomlens.operators import (
     profiling,
     quality_history,
     regression,
+    review_words,
     selection,
     spatial,
     stats,
@@ -36,8 +37,8 @@ from roomlens.operators import (
 from roomlens.plans import jobs
 from roomlens.session import materialise, new_run_dir
 from roomlens.sources.market import MarketRegistry, load_market_tables, snapshot_from_folder
-from roomlens.sources.readers import read_boundaries
-from roomlens.sources.sinks import read_audit
+from roomlens.sources.readers import modified_at, read_boundaries
+from roomlens.sources.sinks import read_audit, read_table
 
 AS_OF = dt.date(2025, 9, 26)
 MARKET = "snapshot"
@@ -187,8 +188,19 @@ def clip_price(spark: SparkSession, folder: str) -> DataFrame:
 
 # Star schema ---------------------------------------------------------------
 
+_PUBLISHED: dict[tuple, str] = {}
+
+
 def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return jobs.build_star_schema(star_listings(spark, folder))
+    """The published star schema of a snapshot. It is published by the first query of
+    an application that needs it, and again if the listings are newer."""
+    uri = f"{folder.rstrip('/')}/listings_detailed.parquet"
+    key = (spark.sparkContext.applicationId, uri, modified_at(spark, uri))
+    if key not in _PUBLISHED:
+        root = jobs.RunLayout(new_run_dir(spark, "star")).catalog
+        jobs.publish_star_schema(spark, star_listings(spark, folder), root, RUN_TIMESTAMP)
+        _PUBLISHED[key] = root
+    return {name: read_table(spark, _PUBLISHED[key], name) for name in jobs.STAR_TABLES}
 
 
 def dim_host(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,6 +265,16 @@ def review_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return activity.reviews_by_month(table(spark, folder, "reviews"))
 
 
+def review_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """How busy each month of the year is relative to the trend, by reviews up to the last full month before the scrape."""
+    return activity.review_seasonality(table(spark, folder, "reviews"), AS_OF)
+
+
+def distinctive_review_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 words most typical of each neighbourhood's reviews."""
+    return review_words.distinctive_words(table(spark, folder, "reviews"), cleaned_listings(spark, folder), 20)
+
+
 def bookable_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of free nights per listing and whether they are long enough for its minimum stay."""
     return activity.bookable_stays(table(spark, folder, "calendar"))
@@ -626,6 +648,13 @@ def mann_whitney_review_volume_price(spark: SparkSession, folder: str) -> DataFr
     return stats.mann_whitney(df, v, c, "two-sided")
 
 
+def weekend_price_test(spark: SparkSession, folder: str) -> DataFrame:
+    """H5: nightly calendar prices differ at weekends (two-sided rank test)."""
+    nights = table(spark, folder, "calendar").select(parse_iso_date("date").alias("night"), parse_price_text("price").alias("price"))
+    weekend = F.dayofweek("night").isin(1, 7)
+    return stats.mann_whitney(nights, "price", stats.cohort_label(weekend, ~weekend), "two-sided")
+
+
 def cohens_d_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Cohen's d of H1 to H3."""
     parts = []

@@ -54,6 +54,13 @@ def read_raw(spark: SparkSession, uri: str, fmt: str | None = None) -> DataFrame
     return spark.read.format(kind).load(uri)
 
 
+def modified_at(spark: SparkSession, uri: str) -> int:
+    """When a file or folder was last modified, in milliseconds."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(path).getModificationTime()
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

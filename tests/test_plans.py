@@ -3,7 +3,7 @@ runs in relational queries, and results do not depend on partitioning."""
 
 import pytest
 
-from roomlens.plans import queries
+from roomlens.plans import jobs, queries
 
 
 def _plan(df):
@@ -43,7 +43,7 @@ def test_small_lookups_do_not_move_listings(spark, sf0001, name):
     try:
         detailed = queries.table(spark, sf0001, "listings_detailed")
         if name == "fact_listing":
-            df = queries.fact_listing(spark, sf0001)
+            df = jobs.build_star_schema(queries.star_listings(spark, sf0001))["fact_listing"]
         elif name == "enriched":
             stats = enrichment.neighbourhood_aggregates(queries.cleaned_listings(spark, sf0001))
             df = enrichment.join_neighbourhood_stats(detailed, stats)
