@@ -12,6 +12,8 @@ Layout under a run's output root::
     price_history/         Parquet, a version for each merged scrape
     listings_occupancy/    Parquet
     quality_history/       Parquet, a partition for each scrape day
+    comparable_prices/     Parquet
+    properties/            Parquet, with its counts beside it
 
 Stages hand over through written Parquet, which also cuts the lineage: a
 lost executor recomputes from the last written stage, not from raw files.
@@ -24,13 +26,16 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomlens.operators.activity import add_occupancy
 from roomlens.operators.cleaning import clean_listings, quality_count_metrics
+from roomlens.operators.comparables import comparable_prices
 from roomlens.operators.enrichment import enrich_listings
 from roomlens.operators.price_history import merge_observations
 from roomlens.operators.profiling import quality_report
 from roomlens.operators.quality_history import quality_changes, scrape_quality
+from roomlens.operators.reposts import same_properties
 from roomlens.operators.selection import broadcast_if_small
 from roomlens.operators.warehouse import dim_host, dim_neighbourhood, dim_room_type, fact_listing
 from roomlens.session import materialise
@@ -85,6 +90,14 @@ class RunLayout:
     def occupancy(self) -> str:
         return self._join("listings_occupancy")
 
+    @property
+    def comparable_prices(self) -> str:
+        return self._join("comparable_prices")
+
+    @property
+    def properties(self) -> str:
+        return self._join("properties")
+
     @property
     def catalog(self) -> str:
         return self._join("star")
@@ -97,14 +110,19 @@ def quality_report_job(tables: dict[str, DataFrame], output_uri: str) -> DataFra
     return report
 
 
+def _write_counts(spark: SparkSession, counts: dict, output_uri: str) -> None:
+    """Write the counts gathered with a table beside it, as ``<output>_counts``."""
+    names = sorted(counts)
+    report = spark.createDataFrame([tuple(int(counts[n] or 0) for n in names)], ", ".join(f"{n} bigint" for n in names))
+    write_parquet(report, f"{output_uri}_counts")
+
+
 def clean_listings_job(spark: SparkSession, detailed: DataFrame, output_uri: str) -> tuple[DataFrame, dict]:
     """Clean detailed listings, write them as Parquet, and return the written
     table with the run's counts (all, flagged, id-duplicate, repost rows),
     gathered while writing and written beside it as ``<output>_counts``."""
     counts = write_parquet_observed(clean_listings(detailed), output_uri, quality_count_metrics(), "cleaning_counts")
-    names = sorted(counts)
-    report = spark.createDataFrame([tuple(int(counts[n] or 0) for n in names)], ", ".join(f"{n} bigint" for n in names))
-    write_parquet(report, f"{output_uri}_counts")
+    _write_counts(spark, counts, output_uri)
     return spark.read.parquet(output_uri), dict(counts)
 
 
@@ -140,6 +158,20 @@ def occupancy_job(spark: SparkSession, enriched: DataFrame, calendar: DataFrame,
     return spark.read.parquet(output_uri)
 
 
+def comparable_price_job(spark: SparkSession, cleaned: DataFrame, output_uri: str) -> DataFrame:
+    """Suggest a price for every cleaned listing from its nearest comparables, write the suggestions, and return the written table."""
+    write_parquet(comparable_prices(cleaned), output_uri)
+    return spark.read.parquet(output_uri)
+
+
+def resolve_reposts_job(spark: SparkSession, cleaned: DataFrame, output_uri: str) -> DataFrame:
+    """Write the property of each listing id and return the written table. The numbers of
+    ids and of distinct properties are written beside it as ``<output>_counts``."""
+    metrics = [F.count(F.lit(1)).alias("listing_ids"), F.count_if(F.col("id") == F.col("property_id")).alias("properties")]
+    _write_counts(spark, write_parquet_observed(same_properties(cleaned), output_uri, metrics, "property_counts"), output_uri)
+    return spark.read.parquet(output_uri)
+
+
 def build_star_schema(enriched: DataFrame) -> dict[str, DataFrame]:
     """The three dimensions and the fact over enriched listings. The two
     dimensions of categories are computed at once, as the fact needs them too."""

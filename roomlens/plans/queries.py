@@ -338,6 +338,18 @@ def occupancy_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     return written.select("id", "price", "calendar_nights", "unavailable_nights", "occupancy_rate", "revenue_estimate")
 
 
+def comparable_price_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A nightly price for every listing from its ten nearest comparable listings, from the written table."""
+    output = jobs.RunLayout(new_run_dir(spark, "comparables")).comparable_prices
+    return jobs.comparable_price_job(spark, cleaned_listings(spark, folder), output)
+
+
+def resolve_reposts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The property that each listing id stands for, so that supply counts properties; from the written table."""
+    output = jobs.RunLayout(new_run_dir(spark, "reposts")).properties
+    return jobs.resolve_reposts_job(spark, cleaned_listings(spark, folder), output)
+
+
 def price_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each scrape day of the listings into a stored price history, one after the other; periods of unchanged price."""
     uri = jobs.RunLayout(new_run_dir(spark, "history")).price_history
