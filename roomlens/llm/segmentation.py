@@ -13,8 +13,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, repeat
+from itertools import count, islice, repeat
 from math import exp, expm1, log
 from zlib import crc32
 
@@ -30,7 +31,8 @@ SPACE = "▁"
 OWN_MARK = "\udc81"
 #: No piece goes on after a letter or digit with anything else, or contains a line break, so texts fall into
 #: stretches: spaces, other signs, then letters and digits. "²" is left out, as one piece has a full stop after it.
-_STRETCHES = re.compile(f"\n|(?=[^\n]){SPACE}*(?:[^\\w{SPACE}\n]|[_²])*[^\\W_²]*")
+#: Words without signs come first, as most are found soonest so.
+_STRETCHES = re.compile(f"{SPACE}*+[^\\W_²]+|\n|(?=[^\n]){SPACE}*(?:[^\\w{SPACE}\n]|[_²])*[^\\W_²]*")
 #: Edges kept for words that come again, about 60 MB; the store is emptied beyond.
 HELD_EDGES = 3_000_000
 #: Parts stretches that are looked at together; no piece contains it.
@@ -78,6 +80,10 @@ class Pieces:
         steps = np.array([begun[b[:-1]] << 21 | ord(b[-1]) for b in begun if b] + [np.iinfo(np.int64).max])
         self.after = np.argsort(steps) + 1
         self.steps = steps[self.after - 1]
+        # Every character is looked up as a beginning, so these have a table of their own; others lead to the end of ``steps``.
+        self.first_steps = np.full(0x110000, len(steps) - 1, np.int32)
+        singles = np.flatnonzero(self.steps < 1 << 21)
+        self.first_steps[self.steps[singles]] = singles
         self.piece_of = np.array([plain.get(b, -1) for b in begun], np.int32)
         spelt = [b""] * size
         for piece, i in plain.items():
@@ -127,7 +133,8 @@ class Lattice:
         self.clear()
 
     def clear(self) -> None:
-        self.starts: dict[str, int] = {}
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)  # of the stretches, in the order they were seen
+        self._starts = np.empty(0, np.int64)
         self._edges, self.n_edges = np.empty(0, EDGE), 0
         self._first_edges, self.n_nodes = np.zeros(1, np.int64), 0
 
@@ -141,25 +148,19 @@ class Lattice:
 
     def starts_of(self, texts: list[str | None]) -> list[np.ndarray]:
         """For each text the first nodes of its stretches, in order."""
-        split = [_STRETCHES.findall(SPACE + (t or "").replace(SPACE, OWN_MARK).replace(" ", SPACE)) for t in texts]
-        found = [self._known(stretches) for stretches in split]
-        missing = [np.flatnonzero(nodes < 0) for nodes in found]
-        new, size = [], 0
-        for stretch in dict.fromkeys(stretches[i] for stretches, at in zip(split, missing) for i in at):
-            if new and size + len(stretch) > CHUNK:
-                self._add(new)
-                new, size = [], 0
-            new.append(stretch)
-            size += len(stretch)
-        if new:
-            self._add(new)
-        for nodes, stretches, at in zip(found, split, missing):
-            nodes[at] = self._known([stretches[i] for i in at])
-        return found
-
-    def _known(self, stretches: list[str]) -> np.ndarray:
-        """First node of each stretch, -1 for new ones."""
-        return np.fromiter(map(self.starts.get, stretches, repeat(-1)), np.int64, len(stretches))
+        known, found = len(self.numbers), []
+        for text in texts:
+            stretches = _STRETCHES.findall(SPACE + (text or "").replace(SPACE, OWN_MARK).replace(" ", SPACE))
+            found.append(np.fromiter(map(self.numbers.__getitem__, stretches), np.int64, len(stretches)))
+        self._starts = _with_room(self._starts, known, len(self.numbers) - known)
+        new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
+        # Chunks end before the stretch that would make them too long.
+        first, upto = 0, np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))
+        while first < len(new):
+            stop = max(first + 1, int(np.searchsorted(upto, CHUNK + (upto[first - 1] if first else 0), "right")))
+            self._starts[known + first:known + stop] = self._add(new[first:stop])
+            first = stop
+        return [self._starts[numbers] for numbers in found]
 
     def _covering(self, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where pieces start and stop in a row of characters, and which; -1 for a character that no piece begins and ends with."""
@@ -168,7 +169,7 @@ class Lattice:
         alone = left == 0
         while len(at):
             step = head << 21 | codes[at + size]
-            where = np.searchsorted(pieces.steps, step)
+            where = np.searchsorted(pieces.steps, step) if size else pieces.first_steps[step]
             on = pieces.steps[where] == step
             at, head, size = at[on], pieces.after[where[on]], size + 1
             piece = pieces.piece_of[head]
@@ -180,8 +181,8 @@ class Lattice:
         found.append((spelt, spelt + 1, np.full(len(spelt), -1, np.int32)))
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _add(self, stretches: list[str]) -> None:
-        """Put new stretches behind the others."""
+    def _add(self, stretches: list[str]) -> np.ndarray:
+        """Put new stretches behind the others; the first node of each."""
         codes = np.frombuffer((GAP.join(stretches) + GAP).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         sizes = np.fromiter(map(len, stretches), np.int64, len(stretches)) + 1
         left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes)) - 1  # characters up to the stretch's end
@@ -231,7 +232,7 @@ class Lattice:
         for name, values in zip(EDGE.names, fresh):
             self._edges[name][self.n_edges:self.n_edges + len(values)] = values
         self.n_nodes, self.n_edges = known + len(ends), self.n_edges + len(fresh[0])
-        self.starts.update(zip(stretches, node_at[np.cumsum(sizes) - sizes].tolist()))
+        return node_at[np.cumsum(sizes) - sizes]
 
 
 def _log_inclusion(margin: float) -> float:
@@ -252,6 +253,7 @@ class Sampler:
         The edges depend on the node and its seed alone, not on the nodes beside it.
         """
         owner, owners, edges = np.arange(len(nodes)), [], []
+        lengths = np.zeros(len(nodes), np.int64)
         while len(nodes):
             seeds = seeds * SEED_STEP + SEED_STEP
             mixed = (seeds ^ seeds >> np.uint64(30)) * SEED_MIX
@@ -262,12 +264,14 @@ class Sampler:
                 beyond = beyond[chance[beyond] >= self.upto[edge[beyond]]]
             owners.append(owner)
             edges.append(edge)
+            lengths[owner] += 1
             nodes = self.targets[edge]
             on = nodes >= 0
             owner, nodes, seeds = owner[on], nodes[on], seeds[on]
-        owners = np.concatenate(owners)
-        order = np.argsort(owners, kind="stable")
-        return owners[order], np.concatenate(edges)[order]
+        walked, firsts = np.empty(lengths.sum(), np.int64), np.cumsum(lengths) - lengths
+        for k, (owner, edge) in enumerate(zip(owners, edges)):
+            walked[firsts[owner] + k] = edge
+        return np.repeat(np.arange(len(lengths)), lengths), walked
 
     def _walks(self, starts: list[np.ndarray], randoms: list[np.random.Generator]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``walk`` for several texts at once."""

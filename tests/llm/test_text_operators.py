@@ -119,6 +119,21 @@ def test_segmentations_decode_and_do_not_repeat(spark, tokenizer_dir):
     assert Counter(map(str, rows)) == Counter(map(str, again))
 
 
+def test_words_are_added_once_and_found_again(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(segmentation, "CHUNK", 5)
+    pieces = segmentation.Pieces(f"{tokenizer_dir}/piece_bpe_32k.model")
+    lattice = segmentation.Lattice(pieces)
+    texts = ["the cat, the  cat2.\n", None, "", "a² extraordinary 中😀 the"]
+    starts = lattice.starts_of(texts)
+    known = lattice.n_edges
+    assert len(lattice.numbers) == len(set(np.concatenate(starts).tolist()))
+    assert all((a == b).all() for a, b in zip(starts, lattice.starts_of(texts), strict=True)) and lattice.n_edges == known
+    sampler = segmentation.Sampler(lattice)
+    for text, nodes in zip(texts, starts):
+        owners, edges = sampler.walk(nodes, np.arange(len(nodes), dtype=np.uint64))
+        assert pieces.decode(sampler.ids[edges]) == (text or "") and (np.unique(owners) == np.arange(len(nodes))).all()
+
+
 def test_segmentations_are_drawn_by_their_chance(tokenizer_dir):
     lattice = segmentation.Lattice(segmentation.Pieces(f"{tokenizer_dir}/piece_bpe_32k.model"))
     starts, = lattice.starts_of(["the a"])
