@@ -1,12 +1,13 @@
 """Log-likelihood of whole texts under a gated recurrent language model.
 
 The output softmax is factored: first the word's class given the state, then the word
-within its class. Frequent words have classes of 64 whose members are also predicted from
-the state. All other words are classed by their ending and weighted within the class by
-their counts in the whole training text, so that every word has a chance.
+within its class of 64, both from the state. Only frequent words are members themselves. All
+others share a member by their ending and are weighted within it by their counts in the
+whole training text, so that every word has a chance.
 Counts and network learn from all training texts. In each round, every task trains a copy
 of the network on its own texts by truncated backpropagation in numpy, and the copies'
-weights are averaged. The state is carried from window to window through a text.
+weights are averaged. The state is carried from window to window through a text. Texts are
+dealt to streams of like length, so that numpy works on many of them at every step.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
+from heapq import heapreplace
 from itertools import islice, repeat
 from zlib import crc32
 
@@ -29,9 +31,11 @@ END = b""
 CLASS_WORDS = 64
 LISTED = 2048
 LISTED_CLASSES = LISTED // CLASS_WORDS
-ENDINGS = 96
+ENDINGS = 128
 STATE = 32
 WINDOW = 24
+#: Longer texts are learned from in pieces side by side, each from an empty state. They are scored in one go.
+PIECE = 1024
 #: Words whose counts every task holds, at most. Counts of rarer words are joined.
 COMMON_WORDS = 200_000
 #: Distinct words that a task counts before it hands them on.
@@ -72,137 +76,209 @@ class Network:
         random = np.random.default_rng(5)
         small = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
         log = lambda mass: np.log(mass / mass.sum(axis=-1, keepdims=True)).astype(np.float32)
-        return cls(small(LISTED + ENDINGS, 3 * STATE), small(STATE, 3 * STATE), 0.1 * small(STATE, len(class_mass)), log(class_mass),
-                   0.1 * small(LISTED_CLASSES, STATE, CLASS_WORDS), log(word_mass))
-
-    def step(self, state: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, tuple]:
-        given, carried = self.inputs[symbols], state @ self.recurrent
-        gates = 1 / (1 + np.exp(-(given[:, :2 * STATE] + carried[:, :2 * STATE])))
-        keep, reset = gates[:, :STATE], gates[:, STATE:]
-        fresh = np.tanh(given[:, 2 * STATE:] + reset * carried[:, 2 * STATE:])
-        return fresh + keep * (state - fresh), (state, keep, reset, fresh, carried[:, 2 * STATE:])
+        mass = np.concatenate((word_mass, class_mass[LISTED_CLASSES:].reshape(-1, CLASS_WORDS)))
+        return cls(small(LISTED + ENDINGS, 3 * STATE), small(STATE, 3 * STATE), 0.1 * small(STATE, len(mass)), log(mass.sum(axis=1)),
+                   0.1 * small(len(mass), STATE, CLASS_WORDS), log(mass))
+
+    def step(self, state: np.ndarray, symbols: np.ndarray, over: np.ndarray | None = None) -> tuple[np.ndarray, tuple]:
+        """The states after ``symbols``, empty where a text is ``over``, and what their slopes need."""
+        given = self.inputs.take(symbols, axis=0).reshape(-1, 3, STATE).swapaxes(0, 1)
+        carried = state @ self.recurrent.reshape(STATE, 3, STATE).swapaxes(0, 1)  # each gate in one piece
+        gates = carried[:2]
+        gates += given[:2]
+        keep, reset = _softsign(gates)
+        gates += 1
+        gates *= 0.5
+        fresh = reset * carried[2]
+        fresh += given[2]
+        _softsign(fresh)
+        after = state - fresh
+        after *= keep
+        after += fresh
+        if over is not None:
+            after[over] = 0
+        return after, (state, gates, fresh, carried[2], over)
 
     def output(self, states: np.ndarray, symbols: np.ndarray, slopes: Network | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log chance of each symbol before its state is updated; with ``slopes`` also the loss's slope by state."""
-        listed = symbols < LISTED
-        classes = np.where(listed, symbols // CLASS_WORDS, symbols - LISTED + LISTED_CLASSES)
-        rows = np.arange(len(symbols))
-        chance, p = _log_softmax(states @ self.to_class + self.class_bias, classes, rows)
-        back = None
+        order = np.argsort(symbols.astype(np.int16), kind="stable")  # members of a class side by side
+        states, (classes, members) = states.take(order, axis=0), np.divmod(symbols[order], CLASS_WORDS)
+        cuts = np.searchsorted(classes, np.arange(len(self.to_word) + 1))
+        spans = [(c, slice(cuts[c], cuts[c + 1])) for c in np.flatnonzero(np.diff(cuts))]
+        by_class = states @ self.to_class
+        by_class += self.class_bias
+        by_word = np.empty((len(order), CLASS_WORDS), states.dtype)
+        for c, span in spans:
+            np.matmul(states[span], self.to_word[c], out=by_word[span])
+            by_word[span] += self.word_bias[c]
+        chance, back = np.empty(len(order), states.dtype), None
+        chance[order] = _log_softmax(by_class, classes, slopes is not None) + _log_softmax(by_word, members, slopes is not None)
         if slopes is not None:
-            p[rows, classes] -= 1
-            slopes.to_class += states.T @ p
-            slopes.class_bias += p.sum(axis=0)
-            back = p @ self.to_class.T
-        order = np.flatnonzero(listed)
-        order = order[np.argsort(classes[order], kind="stable")]
-        cuts = np.searchsorted(classes[order], np.arange(LISTED_CLASSES + 1))
-        for c in np.flatnonzero(np.diff(cuts)):
-            own = order[cuts[c]:cuts[c + 1]]
-            within, p = _log_softmax(states[own] @ self.to_word[c] + self.word_bias[c], symbols[own] % CLASS_WORDS, rows[:len(own)])
-            chance[own] += within
-            if slopes is not None:
-                p[rows[:len(own)], symbols[own] % CLASS_WORDS] -= 1
-                slopes.to_word[c] += states[own].T @ p
-                slopes.word_bias[c] += p.sum(axis=0)
-                back[own] += p @ self.to_word[c].T
+            slopes.to_class += states.T @ by_class
+            slopes.class_bias += by_class.sum(axis=0)
+            by_state = by_class @ self.to_class.T
+            for c, span in spans:
+                slopes.to_word[c] += states[span].T @ by_word[span]
+                slopes.word_bias[c] += by_word[span].sum(axis=0)
+                by_state[span] += by_word[span] @ self.to_word[c].T
+            back = np.empty_like(by_state)
+            back[order] = by_state
         return chance, back
 
 
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _softsign(x: np.ndarray) -> np.ndarray:
+    """``x / (1 + |x|)`` in place. Bounded as the hyperbolic tangent is, but without an exponential."""
+    size = np.abs(x)
+    size += 1
+    return np.divide(x, size, out=x)
+
+
+def _slope(sign: np.ndarray) -> np.ndarray:
+    """Slope of the softsign where it is ``sign``."""
+    slope = np.abs(sign)
+    np.subtract(1, slope, out=slope)
+    return np.square(slope, out=slope)
+
+
+def _log_softmax(logits: np.ndarray, chosen: np.ndarray, slopes: bool) -> np.ndarray:
+    """Log chance of the chosen column of each row. With ``slopes``, ``logits`` become the loss's slopes by them."""
+    rows = np.arange(len(logits))
     logits -= logits.max(axis=1, keepdims=True)
     picked = logits[rows, chosen]
     np.exp(logits, out=logits)
-    total = logits.sum(axis=1)
-    logits /= total[:, None]
-    return picked - np.log(total), logits
+    total = logits @ np.ones(logits.shape[1], logits.dtype)
+    if slopes:
+        logits *= (1 / total)[:, None]
+        logits[rows, chosen] -= 1
+    return picked - np.log(total)
 
 
-def _lockstep(texts: list[np.ndarray], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Texts of like length side by side, longest first: their numbers, symbols by step, and how many are left at each step."""
-    order = np.argsort([-len(t) for t in texts], kind="stable")
-    for at in range(0, len(order), width):
-        own = order[at:at + width]
-        lengths = np.array([len(texts[i]) for i in own])
-        symbols = np.zeros((lengths[0], len(own)), np.int32)
-        for k, i in enumerate(own):
-            symbols[:lengths[k], k] = texts[i]
-        yield own, symbols, np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
+def _streams(texts: list[np.ndarray], width: int) -> tuple[list[int], np.ndarray, np.ndarray, Iterator[list[np.ndarray]]]:
+    """Deals texts to streams of like length, in each of which one text follows another.
+
+    Returns the texts' numbers stream by stream, their symbols in that order, where a text is over,
+    and for each window the places that the streams reach at each of its steps.
+    """
+    streams = [(0, k, []) for k in range(min(width, len(texts)))]
+    for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
+        length, k, own = streams[0]
+        own.append(i)
+        heapreplace(streams, (length + len(texts[i]), k, own))
+    streams.sort(reverse=True)
+    order = [i for _, _, own in streams for i in own]
+    symbols = np.concatenate([texts[i] for i in order])
+    over = np.zeros(len(symbols), bool)
+    over[np.cumsum([len(texts[i]) for i in order]) - 1] = True
+    return order, symbols, over, _windows(np.array([length for length, _, _ in streams]))
+
+
+def _windows(lengths: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """Places in streams that stand one after another, longest first. The shorter ones drop out in the end."""
+    starts = np.cumsum(lengths) - lengths
+    left = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
+    for start in range(0, len(left), WINDOW):
+        yield [starts[:left[t]] + t for t in range(start, min(start + WINDOW, len(left)))]
 
 
 def log_chances(network: Network, texts: list[np.ndarray], width: int = 512) -> np.ndarray:
-    """Natural log chance of each whole text, given as symbols."""
+    """Natural log chance of each whole text, given as symbols that end with the text's end."""
     total = np.zeros(len(texts))
-    for own, symbols, left in _lockstep(texts, width):
-        state = np.zeros((len(own), STATE), np.float32)
-        for start in range(0, len(symbols), WINDOW):
-            states, targets, who = [], [], []
-            for t in range(start, min(start + WINDOW, len(symbols))):
-                state, now = state[:left[t]], symbols[t, :left[t]]
-                states.append(state)
-                targets.append(now)
-                who.append(own[:left[t]])
-                state, _ = network.step(state, now)
-            chance, _ = network.output(np.concatenate(states), np.concatenate(targets))
-            np.add.at(total, np.concatenate(who), chance.astype(float))
+    if not texts:
+        return total
+    order, symbols, over, windows = _streams(texts, width)
+    chances = np.empty(len(symbols))
+    state = np.zeros((width, STATE), np.float32)
+    for places in windows:
+        states = []
+        for at in places:
+            state = state[:len(at)]
+            states.append(state)
+            state, _ = network.step(state, symbols[at], over[at])
+        at = np.concatenate(places)
+        chances[at], _ = network.output(np.concatenate(states), symbols[at])
+    total[order] = np.add.reduceat(chances, np.flatnonzero(np.r_[True, over[:-1]]))
     return total
 
 
-def train(network: Network, groups: Iterable[list[np.ndarray]], width: int = 256, rate: float = 0.004) -> int:
+def train(network: Network, groups: Iterable[list[np.ndarray]], width: int = 512, rate: float = 0.012) -> int:
     """Adam steps on windows of a few tokens; slopes stop at a window's start, the state goes on. How many tokens were learned from."""
     names = [f.name for f in fields(Network)]
     zeros = lambda: Network(*(np.zeros_like(getattr(network, n)) for n in names))
     mean, spread, k, learned = zeros(), zeros(), 0, 0
-    random = np.random.default_rng(9)
     for texts in groups:
-        batches = list(_lockstep(texts, width))
-        for b in random.permutation(len(batches)):
-            own, symbols, left = batches[b]
-            state = np.zeros((len(own), STATE), np.float32)
-            for start in range(0, len(symbols), WINDOW):
-                now = [symbols[t, :left[t]] for t in range(start, min(start + WINDOW, len(symbols)))]
-                states, traces = [], []
-                for seen in now:
-                    state = state[:len(seen)]
-                    states.append(state)
-                    state, trace = network.step(state, seen)
-                    traces.append(trace)
-                slopes = zeros()
-                _, back = network.output(np.concatenate(states), np.concatenate(now), slopes)
-                _backwards(network, slopes, np.split(back, np.cumsum([len(s) for s in states])[:-1]), traces, now)
-                k += 1
-                tokens_seen = sum(map(len, now))
-                pace = rate * tokens_seen / (len(own) * WINDOW)  # few texts are left near the end of the longest
-                learned += tokens_seen
-                for n in names:
-                    slope, m, v = getattr(slopes, n), getattr(mean, n), getattr(spread, n)
-                    slope *= np.float32(1 / tokens_seen)
-                    m += np.float32(0.1) * (slope - m)
-                    slope *= slope
-                    v += np.float32(0.01) * (slope - v)
-                    getattr(network, n)[...] -= np.float32(pace / (1 - 0.9 ** k)) * m / (np.sqrt(v * np.float32(1 / (1 - 0.99 ** k))) + np.float32(1e-6))
+        _, symbols, over, windows = _streams([t[at:at + PIECE] for t in texts for at in range(0, len(t), PIECE)], width)
+        state = np.zeros((width, STATE), np.float32)
+        for places in windows:
+            now = [symbols[at] for at in places]
+            states, traces = [], []
+            for at, seen in zip(places, now):
+                state = state[:len(seen)]
+                states.append(state)
+                state, trace = network.step(state, seen, over[at])
+                traces.append(trace)
+            slopes = zeros()
+            _, back = network.output(np.concatenate(states), np.concatenate(now), slopes)
+            _backwards(network, slopes, np.split(back, np.cumsum([len(s) for s in states])[:-1]), traces, now)
+            k += 1
+            tokens_seen = sum(map(len, now))
+            pace = rate * tokens_seen / (len(places[0]) * WINDOW)  # few streams are left near the end of the longest
+            learned += tokens_seen
+            for n in names:
+                slope, m, v = getattr(slopes, n), getattr(mean, n), getattr(spread, n)
+                slope *= np.float32(1 / tokens_seen)
+                m *= np.float32(0.9)
+                m += slope  # ten times the running mean, and a hundred times that of the squares
+                v *= np.float32(0.99)
+                v += np.square(slope, out=slope)
+                np.sqrt(v, out=slope)
+                slope += np.float32(1e-5)
+                np.divide(m, slope, out=slope)
+                slope *= np.float32(pace * (1 - 0.99 ** k) ** 0.5 / (1 - 0.9 ** k))
+                getattr(network, n)[...] -= slope
     return learned
 
 
 def _backwards(network: Network, slopes: Network, back: list[np.ndarray], traces: list[tuple], symbols: list[np.ndarray]) -> None:
-    later = np.zeros((0, STATE), np.float32)
-    by_inputs, by_states = [], []
-    for slope, (state, keep, reset, fresh, carried) in zip(back[::-1], traces[::-1]):
-        after = np.zeros_like(state)
-        after[:len(later)] = later
-        by_fresh = after * (1 - keep) * (1 - fresh ** 2)
-        by_keep = after * (state - fresh) * keep * (1 - keep)
-        by_reset = by_fresh * carried * reset * (1 - reset)
-        by_carried = np.hstack((by_keep, by_reset, by_fresh * reset))
-        by_inputs.append(np.hstack((by_keep, by_reset, by_fresh)))
-        by_states.append(by_carried)
-        later = slope + after * keep + by_carried @ network.recurrent.T
-    slopes.recurrent += np.concatenate([t[0] for t in traces[::-1]]).T @ np.concatenate(by_states)
-    now = np.concatenate(symbols[::-1])
-    order = np.argsort(now, kind="stable")
-    now = now[order]
-    starts = np.flatnonzero(np.diff(now, prepend=-1))
-    slopes.inputs[now[starts]] += np.add.reduceat(np.concatenate(by_inputs)[order], starts, axis=0)
+    now = np.concatenate(symbols)
+    by_inputs = np.empty((len(now), 3 * STATE), back[0].dtype)
+    by_carried = np.empty((len(now), STATE), back[0].dtype)  # of the new part; the gates' are those by inputs
+    to_gates, to_fresh = network.recurrent[:, :2 * STATE].T, network.recurrent[:, 2 * STATE:].T
+    end, after = len(now), np.zeros((0, STATE), back[0].dtype)
+    for slope, (state, gates, fresh, carried, over) in zip(back[::-1], traces[::-1]):
+        if len(after) < len(state):
+            after = np.concatenate((after, np.zeros((len(state) - len(after), STATE), after.dtype)))
+        if over is not None:
+            after[over] = 0
+        own = slice(end - len(state), end)
+        end -= len(state)
+        by_keep, by_reset, by_fresh = by_inputs[own].reshape(-1, 3, STATE).swapaxes(0, 1)
+        steep = _slope(2 * gates - 1)
+        steep *= 0.5
+        np.multiply(state - fresh, after, out=by_keep)
+        by_keep *= steep[0]
+        kept = after * gates[0]
+        after -= kept
+        after *= _slope(fresh)
+        by_fresh[...] = after
+        np.multiply(after, gates[1], out=by_carried[own])
+        after *= carried
+        np.multiply(after, steep[1], out=by_reset)
+        kept += slope
+        after = by_inputs[own, :2 * STATE] @ to_gates
+        after += by_carried[own] @ to_fresh
+        after += kept
+    states = np.concatenate([t[0] for t in traces]).T
+    slopes.recurrent[:, :2 * STATE] += states @ by_inputs[:, :2 * STATE]
+    slopes.recurrent[:, 2 * STATE:] += states @ by_carried
+    # Sums by symbol: the frequent ones each at once, the others' first occurrences together, then their second ones, and so on
+    order = np.argsort(now.astype(np.int16), kind="stable")
+    counts = np.bincount(now)
+    starts = np.cumsum(counts) - counts
+    for symbol in np.flatnonzero(counts > 8):
+        slopes.inputs[symbol] += by_inputs.take(order[starts[symbol]:starts[symbol] + counts[symbol]], axis=0).sum(axis=0)
+    for k in range(8):
+        few = np.flatnonzero((counts > k) & (counts <= 8))
+        slopes.inputs[few] += by_inputs.take(order[starts[few] + k], axis=0)
 
 
 def word_counts(df: DataFrame, text: str) -> DataFrame:
@@ -310,7 +386,7 @@ def score_texts(df: DataFrame, id_column: str, train_on: Column, text: str = "te
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     common = frequent_words(counts, COMMON_WORDS)
     listed = dict.fromkeys([END, *(w for w, _ in common[:LISTED - 1])])
-    places = {w: k for k, w in enumerate(listed)}
+    places = {w: LISTED + ending(w) for w, _ in common} | {w: k for k, w in enumerate(listed)}
     frequency = dict(common)
 
     mass = np.array([*(frequency.get(w, 0) for w in listed), *[0] * (LISTED - len(listed))]) + 0.5
@@ -331,10 +407,10 @@ def score_texts(df: DataFrame, id_column: str, train_on: Column, text: str = "te
         network, common, places, log_rest = shared.value
         ranks = {w: k for k, (w, _) in enumerate(common)}
         log_counts = np.log10(np.array([n for _, n in common] + [1.0]) + 0.5)
-        symbols = np.array([places.get(w, LISTED + ending(w)) for w, _ in common] + [0], np.int32)
+        symbols = np.array([places[w] for w, _ in common] + [0], np.int32)
         for whole in batches:
-            for at in range(0, len(whole), 2048):
-                batch = whole.iloc[at:at + 2048]
+            for at in range(0, len(whole), HELD_TEXTS):
+                batch = whole.iloc[at:at + HELD_TEXTS]
                 out, sequences = [], []
                 for value in batch["text"]:
                     words = tokens(value)

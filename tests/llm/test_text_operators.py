@@ -297,3 +297,42 @@ def test_the_network_learns_from_every_training_text(spark):
     assert learned == n_tokens
     after, before = (language_model.log_chances(n, [np.array([1, 1, 1, 0])])[0] for n in (network, start))
     assert after > before
+
+
+def _even_network():
+    mass = np.ones((language_model.LISTED_CLASSES, language_model.CLASS_WORDS))
+    return language_model.Network.start(np.ones(language_model.LISTED_CLASSES + language_model.ENDINGS), mass)
+
+
+def test_a_long_text_is_learned_from_beside_the_others(monkeypatch):
+    texts = [np.ones(5000, np.int32), *[np.arange(5, dtype=np.int32)] * 2000]
+    steps, step = [], language_model.Network.step
+    monkeypatch.setattr(language_model.Network, "step", lambda self, *given: steps.append(1) or step(self, *given))
+    assert language_model.train(_even_network(), [texts]) == 15000
+    assert len(steps) <= language_model.PIECE
+
+
+def test_texts_in_one_stream_do_not_touch_each_other():
+    random_ = np.random.default_rng(3)
+    network = _even_network()
+    texts = [random_.integers(0, 2100, n).astype(np.int32) for n in (70, 1, 30, 5, 1500, 26)]
+    language_model.train(network, [texts])
+    alone = [language_model.log_chances(network, [t])[0] for t in texts]
+    for width in (1, 2, 512):
+        assert language_model.log_chances(network, texts, width) == pytest.approx(alone, rel=1e-5)
+
+    def slopes_of(symbols, over):
+        slopes = language_model.Network(*(np.zeros_like(v) for v in vars(network).values()))
+        state, states, traces = np.zeros((1, language_model.STATE), np.float32), [], []
+        for now, last in zip(symbols, over):
+            states.append(state)
+            state, trace = network.step(state, now, last)
+            traces.append(trace)
+        _, back = network.output(np.concatenate(states), np.concatenate(symbols), slopes)
+        language_model._backwards(network, slopes, np.split(back, len(symbols)), traces, symbols)
+        return slopes
+
+    symbols, over = [np.array([s]) for s in (7, 2070, 9, 7)], [np.array([o]) for o in (False, True, False, True)]
+    both, first, second = slopes_of(symbols, over), slopes_of(symbols[:2], over[:2]), slopes_of(symbols[2:], over[2:])
+    for name in vars(network):
+        np.testing.assert_allclose(getattr(both, name), getattr(first, name) + getattr(second, name), atol=1e-5)
